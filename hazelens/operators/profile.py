@@ -150,3 +150,43 @@ def lake_overlap(current: DataFrame, legacy: DataFrame) -> DataFrame:
                    F.count(F.when((F.col("cur") == 0) & (F.col("leg") == 1), 1)).alias("legacy_only"),
                    F.count(F.when((F.col("cur") == 1) & (F.col("leg") == 0), 1)).alias("current_only")))
     return per_ts.where(F.col("shared") > 0)
+
+
+# --- Reference SQL (DuckDB) for the tests: views readings and legacy_readings. ---
+
+def _lake_sql() -> str:
+    from hazelens.operators.clean import LOAD_LAKE_SQL
+    return LOAD_LAKE_SQL
+
+
+PARTITION_ROW_COUNTS_SQL = f"""
+SELECT year, month, day, hour, count(*) AS rows, count(DISTINCT station_id) AS stations
+FROM ({_lake_sql()}) lake GROUP BY 1, 2, 3, 4
+"""
+
+PREVIEW_READINGS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY ts, station_id, name_en, aqi, year, month, day, hour, name_th,
+         area_th, area_en, station_type, lat, lon, color_id) AS INTEGER) AS rank, *
+FROM ({_lake_sql()}) lake
+ORDER BY rank LIMIT 5
+"""
+
+_COLS = ("ts, year, month, day, hour, station_id, name_th, name_en, area_th, area_en, station_type, "
+         "lat, lon, color_id, aqi")
+
+LAKE_OVERLAP_SQL = f"""
+WITH cur AS (SELECT DISTINCT {_COLS} FROM readings),
+legacy AS (SELECT DISTINCT make_timestamp(timestamp_ns // 1000) AS ts, CAST(year AS INTEGER) AS year,
+                  CAST(month AS INTEGER) AS month, CAST(day AS INTEGER) AS day,
+                  CAST(hour AS INTEGER) AS hour, station_id, name_th, name_en, area_th, area_en,
+                  station_type, lat, lon, CAST(pm25_color_id AS INTEGER) AS color_id,
+                  CAST(pm25_aqi AS INTEGER) AS aqi
+           FROM legacy_readings),
+shared AS (SELECT * FROM cur INTERSECT SELECT * FROM legacy),
+counts AS (
+  SELECT ts, count(*) AS shared, 0 AS legacy_only, 0 AS current_only FROM shared GROUP BY ts
+  UNION ALL SELECT ts, 0, count(*), 0 FROM (SELECT * FROM legacy EXCEPT SELECT * FROM cur) x GROUP BY ts
+  UNION ALL SELECT ts, 0, 0, count(*) FROM (SELECT * FROM cur EXCEPT SELECT * FROM legacy) x GROUP BY ts)
+SELECT ts, sum(shared) AS shared, sum(legacy_only) AS legacy_only, sum(current_only) AS current_only
+FROM counts GROUP BY ts HAVING sum(shared) > 0
+"""

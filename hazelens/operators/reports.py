@@ -203,3 +203,117 @@ __all__ = [
     "scorecard_display", "scorecard_history", "station_peaks", "top_current_stations",
     "top_peak_stations", "trend", "worst_station_cards",
 ]
+
+
+# --- Reference SQL (DuckDB) for the tests: views readings and legacy_readings. ---
+# Default parameters: as_of is the newest stamp in the lake, the date range the
+# lake's first to last date, and the province choice "Select All".
+
+def _cleaned_cte() -> str:
+    from hazelens.operators.clean import CLEAN_READINGS_SQL
+    return f"WITH cleaned AS ({CLEAN_READINGS_SQL})"
+
+
+_TODAY = "(SELECT CAST(max(ts) AS DATE) FROM cleaned)"
+_FIRST_DAY = "(SELECT CAST(min(ts) AS DATE) FROM cleaned)"
+
+_COLOR_SQL = """CASE WHEN aqi IS NULL THEN '#d3d3d3' WHEN aqi <= 25 THEN '#a8e05f'
+  WHEN aqi <= 50 THEN '#fdd74b' WHEN aqi <= 100 THEN '#fe9b57' WHEN aqi <= 200 THEN '#fe6a69'
+  WHEN aqi <= 300 THEN '#a97abc' ELSE '#a87383' END"""
+
+DAILY_TREND_SQL = f"""{_cleaned_cte()}
+SELECT province, CAST(ts AS DATE) AS date, avg(aqi) AS avg_aqi, count(*) AS readings
+FROM cleaned WHERE aqi IS NOT NULL AND province IS NOT NULL GROUP BY 1, 2
+"""
+
+HOURLY_TREND_SQL = f"""{_cleaned_cte()}
+SELECT province, CAST(hour(ts) AS INTEGER) AS hour, avg(aqi) AS avg_aqi, count(*) AS readings
+FROM cleaned WHERE aqi IS NOT NULL AND province IS NOT NULL GROUP BY 1, 2
+"""
+
+STATION_PEAKS_SQL = f"""{_cleaned_cte()}
+SELECT station_id, name_en, max(aqi) AS peak FROM cleaned
+WHERE aqi IS NOT NULL AND station_id IS NOT NULL AND name_en IS NOT NULL GROUP BY 1, 2
+"""
+
+TOP_PEAK_STATIONS_SQL = f"""{_cleaned_cte()}
+SELECT CAST(row_number() OVER (ORDER BY peak DESC, station_id, name_en) AS INTEGER) AS rank,
+       station_id, name_en, peak
+FROM (SELECT station_id, name_en, max(aqi) AS peak FROM cleaned
+      WHERE aqi IS NOT NULL AND station_id IS NOT NULL AND name_en IS NOT NULL GROUP BY 1, 2) p
+ORDER BY rank LIMIT 10
+"""
+
+COLOR_BAND_COUNTS_SQL = f"""{_cleaned_cte()}
+SELECT CAST(ts AS DATE) AS date, {_COLOR_SQL} AS color, count(*) AS readings FROM cleaned GROUP BY 1, 2
+"""
+
+NATIONAL_DAILY_AVERAGE_SQL = f"""{_cleaned_cte()}
+SELECT CAST(ts AS DATE) AS date, avg(aqi) AS avg_aqi, count(aqi) AS readings,
+       count(DISTINCT CASE WHEN aqi IS NOT NULL THEN station_id END) AS stations
+FROM cleaned GROUP BY 1
+"""
+
+SCORECARD_SQL = f"""{_cleaned_cte()}
+SELECT count(DISTINCT CASE WHEN CAST(ts AS DATE) = {_TODAY} AND aqi < 25 THEN name_en END) AS good_stations,
+       count(DISTINCT CASE WHEN CAST(ts AS DATE) = {_TODAY} AND aqi < 25 THEN province END) AS good_provinces,
+       avg(CASE WHEN CAST(ts AS DATE) = {_TODAY} THEN aqi END) AS today_avg,
+       avg(CASE WHEN CAST(ts AS DATE) = {_TODAY} - 1 THEN aqi END) AS yesterday_avg,
+       avg(CASE WHEN CAST(ts AS DATE) = {_TODAY} THEN aqi END)
+         - avg(CASE WHEN CAST(ts AS DATE) = {_TODAY} - 1 THEN aqi END) AS delta
+FROM cleaned
+"""
+
+SCORECARD_HISTORY_SQL = f"""{_cleaned_cte()},
+days AS (SELECT CAST(d AS DATE) AS date FROM range({_FIRST_DAY}, {_TODAY} + 1, INTERVAL 1 DAY) t(d)),
+parts AS (SELECT CAST(ts AS DATE) AS date,
+                 count(DISTINCT CASE WHEN aqi < 25 THEN name_en END) AS good_stations,
+                 count(DISTINCT CASE WHEN aqi < 25 THEN province END) AS good_provinces,
+                 avg(aqi) AS today_avg
+          FROM cleaned GROUP BY 1)
+SELECT d.date, coalesce(t.good_stations, 0) AS good_stations, coalesce(t.good_provinces, 0) AS good_provinces,
+       t.today_avg, y.today_avg AS yesterday_avg, t.today_avg - y.today_avg AS delta
+FROM days d LEFT JOIN parts t ON t.date = d.date LEFT JOIN parts y ON y.date = d.date - 1
+"""
+
+COUNT_CURRENTLY_GOOD_STATIONS_SQL = f"""{_cleaned_cte()}
+SELECT count(*) FILTER (WHERE aqi < 25) AS stations
+FROM (SELECT aqi, row_number() OVER (PARTITION BY station_id ORDER BY
+        ts DESC, aqi DESC NULLS LAST, name_en ASC NULLS LAST, year, month, day, hour, name_th,
+        area_th, area_en, station_type, lat, lon, color_id, province) AS rn
+      FROM cleaned WHERE CAST(ts AS DATE) = {_TODAY} AND aqi IS NOT NULL AND station_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+COUNT_GOOD_PROVINCES_BY_MEAN_SQL = f"""{_cleaned_cte()}
+SELECT count(*) FILTER (WHERE m < 25) AS provinces
+FROM (SELECT province, avg(aqi) AS m FROM cleaned
+      WHERE CAST(ts AS DATE) = {_TODAY} AND province IS NOT NULL GROUP BY 1) t
+"""
+
+SELECT_READINGS_SQL = f"""{_cleaned_cte()}
+SELECT * FROM cleaned
+WHERE CAST(ts AS DATE) BETWEEN {_FIRST_DAY} AND {_TODAY} AND aqi IS NOT NULL AND province IS NOT NULL
+"""
+
+TREND_SQL = f"""{_cleaned_cte()}
+SELECT province, CAST(ts AS DATE) AS date, CAST(NULL AS INTEGER) AS hour, avg(aqi) AS avg_aqi
+FROM cleaned
+WHERE CAST(ts AS DATE) BETWEEN {_FIRST_DAY} AND {_TODAY} AND aqi IS NOT NULL AND province IS NOT NULL
+GROUP BY 1, 2
+"""
+
+WORST_STATION_CARDS_SQL = f"""{_cleaned_cte()},
+s AS (SELECT * FROM cleaned
+      WHERE CAST(ts AS DATE) BETWEEN {_FIRST_DAY} AND {_TODAY} AND aqi IS NOT NULL AND province IS NOT NULL),
+top AS (SELECT DISTINCT station_id FROM (
+          SELECT station_id, name_en, max(aqi) AS peak FROM s
+          WHERE station_id IS NOT NULL AND name_en IS NOT NULL GROUP BY 1, 2
+          ORDER BY peak DESC, station_id, name_en LIMIT 10) p)
+SELECT station_id, name_en, ts, aqi, {_COLOR_SQL} AS color
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY
+        ts DESC, aqi DESC NULLS LAST, name_en ASC NULLS LAST, year, month, day, hour, name_th,
+        area_th, area_en, station_type, lat, lon, color_id, province) AS rn
+      FROM s WHERE station_id IN (SELECT station_id FROM top)) t
+WHERE rn = 1
+"""

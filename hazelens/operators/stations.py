@@ -90,3 +90,66 @@ def list_provinces(cleaned: DataFrame) -> DataFrame:
 def date_bounds(cleaned: DataFrame) -> DataFrame:
     """Earliest and latest calendar date: the dashboard's default range (one row)."""
     return cleaned.agg(F.to_date(F.min("ts")).alias("min_date"), F.to_date(F.max("ts")).alias("max_date"))
+
+
+# --- Reference SQL (DuckDB) for the tests: views readings and legacy_readings. ---
+
+def _cleaned_cte() -> str:
+    from hazelens.operators.clean import CLEAN_READINGS_SQL
+    return f"WITH cleaned AS ({CLEAN_READINGS_SQL})"
+
+
+def _deduped_sql() -> str:
+    from hazelens.operators.clean import DEDUPED_READINGS_SQL
+    return DEDUPED_READINGS_SQL
+
+
+_LATEST_REST = ["year", "month", "day", "hour", "station_id", "name_th", "area_th", "area_en",
+                "station_type", "lat", "lon", "color_id", "province"]
+LATEST_ORDER_SQL = ("ts DESC NULLS LAST, aqi DESC NULLS LAST, name_en ASC NULLS LAST, "
+                    + ", ".join(f"{c} ASC NULLS LAST" for c in _LATEST_REST))
+
+LATEST_PER_STATION_SQL = f"""{_cleaned_cte()}
+SELECT ts, year, month, day, hour, station_id, name_th, name_en, area_th, area_en, station_type,
+       lat, lon, color_id, aqi, province
+FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+      FROM cleaned WHERE station_id IS NOT NULL) t
+WHERE rn = 1
+"""
+
+STATION_HOUR_CONFLICTS_SQL = f"""
+SELECT station_id, ts, count(*) AS rows, count(DISTINCT aqi) AS distinct_aqi,
+       min(aqi) AS min_aqi, max(aqi) AS max_aqi
+FROM ({_deduped_sql()}) d
+WHERE station_id IS NOT NULL
+GROUP BY station_id, ts HAVING count(*) > 1
+"""
+
+LIST_PROVINCES_SQL = f"""{_cleaned_cte()}
+SELECT province, CAST(row_number() OVER (ORDER BY province) AS INTEGER) AS position
+FROM (SELECT DISTINCT province FROM cleaned WHERE province IS NOT NULL) p
+"""
+
+DATE_BOUNDS_SQL = f"""{_cleaned_cte()}
+SELECT CAST(min(ts) AS DATE) AS min_date, CAST(max(ts) AS DATE) AS max_date FROM cleaned
+"""
+
+STATION_RENAMES_SQL = f"""{_cleaned_cte()}
+SELECT station_id, name_en, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings
+FROM cleaned
+WHERE station_id IN (SELECT station_id FROM cleaned WHERE station_id IS NOT NULL AND name_en IS NOT NULL
+                     GROUP BY station_id HAVING count(DISTINCT name_en) > 1)
+  AND name_en IS NOT NULL
+GROUP BY station_id, name_en
+"""
+
+
+def _station_provinces_sql() -> str:
+    from hazelens.operators.clean import LOAD_LAKE_SQL, PROVINCE_SQL
+    return f"""
+SELECT area_en, {PROVINCE_SQL} AS province
+FROM (SELECT DISTINCT area_en FROM ({LOAD_LAKE_SQL}) l WHERE area_en IS NOT NULL) a
+"""
+
+
+STATION_PROVINCES_SQL = _station_provinces_sql()

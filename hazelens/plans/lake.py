@@ -256,3 +256,35 @@ def count_good_provinces_by_mean(spark: SparkSession, tables_dir: str, as_of=Non
                                  threshold: int = GOOD_THRESHOLD) -> DataFrame:
     return R.count_good_provinces_by_mean(cleaned(spark, tables_dir), _as_of(spark, tables_dir, as_of),
                                           threshold)
+
+
+def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=None, start_date=None, end_date=None,
+                      provinces: Sequence[str] = (ALL_PROVINCES,), output: str | None = None) -> DataFrame:
+    """The dashboard's whole refresh, as one job.
+
+    Loads and cleans the lake once, stores the cleaned table (partitioned by
+    day), then computes from the stored table the scorecard, the trend of the
+    selection, its cards and the recommendation.  Returns one summary row per
+    panel: its name and the number of rows it produced.
+    """
+    from hazelens.operators import recommend as REC
+
+    output = output or fresh_folder(spark, "dashboard")
+    as_of = _as_of(spark, tables_dir, as_of)
+    start_date, end_date = _range(spark, tables_dir, start_date, end_date)
+    write_cleaned(cleaned(spark, tables_dir), f"{output}/cleaned")
+    stored = read_cleaned(spark, f"{output}/cleaned")
+    panels = {
+        "scorecard": R.scorecard(stored, as_of),
+        "trend": R.trend(stored, start_date, end_date, provinces),
+        "cards": R.card_display(R.worst_station_cards(stored, start_date, end_date, provinces)),
+        "recommendations": REC.recommend_from_clusters(REC.cluster_exact(REC.province_means(stored, as_of))),
+    }
+    for name, df in panels.items():
+        df.write.mode("overwrite").parquet(f"{output}/{name}")
+    summary = [spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("rows"))
+               .select(F.lit(name).alias("panel"), "rows") for name in panels]
+    out = summary[0]
+    for df in summary[1:]:
+        out = out.unionByName(df)
+    return out

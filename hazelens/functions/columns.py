@@ -81,8 +81,11 @@ def parse_decimal(text: Column | str) -> Column:
 
     ``"n/a"``, ``""``, ``"-"``, ``"NaN"`` and ``"Infinity"`` all give NULL.
     """
+    text = _col(text)
     trimmed = strip_unicode_space(text)
-    return F.when(trimmed.rlike(_DECIMAL_NUMBER), trimmed.try_cast("double"))
+    # Fast path: a plain number with no surrounding space needs no stripping.
+    return (F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+            .when(trimmed.rlike(_DECIMAL_NUMBER), trimmed.try_cast("double")))
 
 
 def reading_timestamp(date: Column | str, time: Column | str) -> Column:

@@ -57,18 +57,23 @@ def station_hour_carry(df: DataFrame) -> DataFrame:
                         F.last("hour_max", ignorenulls=True).over(upto_now).alias("carry"))
 
 
-def forward_fill(df: DataFrame) -> DataFrame:
+def forward_fill(df: DataFrame, history: DataFrame | None = None) -> DataFrame:
     """Fill NULL readings from the same station's previous valid reading.
 
     A NULL ``aqi`` takes, among rows of the same station, the largest value at
     the latest stamp not after its own that has one.  Leading gaps stay NULL,
     no rows are added for missing hours, and rows without a station get NULL.
+
+    ``history`` (default ``df``) supplies the per-hour values; it only needs
+    ``station_id``, ``ts`` and ``aqi``, and may still hold exact duplicates,
+    since repeats do not change a maximum.
     """
     columns = df.columns
+    history = df if history is None else history
     keyed = F.col("station_id").isNotNull()
     present = df.where(keyed & F.col("aqi").isNotNull())
     missing = (df.where(keyed & F.col("aqi").isNull())
-                 .join(station_hour_carry(df), ["station_id", "ts"], "left")
+                 .join(station_hour_carry(history), ["station_id", "ts"], "left")
                  .withColumn("aqi", F.col("carry"))
                  .select(*columns))
     unkeyed = df.where(~keyed).withColumn("aqi", F.lit(None).cast("int")).select(*columns)
@@ -86,7 +91,8 @@ def clean_readings(lake: DataFrame) -> DataFrame:
     The result does not depend on input order or on repeated rows.
     """
     deduped = drop_exact_duplicates(coerce_readings(lake))
-    return with_province(forward_fill(mask_negative(deduped))).select(*CLEAN_COLUMNS)
+    history = mask_negative(lake.select("station_id", "ts", "aqi"))
+    return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS)
 
 
 def clean_readings_traced(lake: DataFrame) -> DataFrame:
@@ -95,7 +101,8 @@ def clean_readings_traced(lake: DataFrame) -> DataFrame:
     Used by reports on the fill itself (how many readings it repaired).
     """
     deduped = drop_exact_duplicates(coerce_readings(lake)).withColumn("stored_aqi", F.col("aqi"))
-    return with_province(forward_fill(mask_negative(deduped))).select(*CLEAN_COLUMNS, "stored_aqi")
+    history = mask_negative(lake.select("station_id", "ts", "aqi"))
+    return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS, "stored_aqi")
 
 
 # --- Reference SQL (DuckDB), an independent formulation used by the tests. ---

@@ -222,3 +222,13 @@ def recommendation_history(cleaned: DataFrame, days: int = 7, n: int = 5, k: int
     """The recommendation replayed for every date, each date seeing its own trailing days."""
     clustered = cluster_exact(replay_means(cleaned, days), k, key="date")
     return recommend_from_clusters(clustered, n, by=["date"]).select("date", "rank", "province", "avg_aqi")
+
+
+# Column headers of the recommendation table on the dashboard.
+RECOMMENDATION_HEADERS = {"province": "Province", "avg_aqi": "Average PM2.5 (µg/m³)"}
+
+
+def label_recommendations(recommended: DataFrame) -> DataFrame:
+    """The recommendation table with the dashboard's display headers (cluster dropped)."""
+    kept = recommended.drop("cluster")
+    return kept.withColumnsRenamed(RECOMMENDATION_HEADERS)

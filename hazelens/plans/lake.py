@@ -288,3 +288,12 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=None, start_da
     for df in summary[1:]:
         out = out.unionByName(df)
     return out
+
+
+def count_data_files(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None) -> DataFrame:
+    """Number of Parquet data files making up both lakes (a listing; contents are not read)."""
+    apply_session_conf(spark)
+    readings, legacy = _paths(tables_dir)
+    current = L.count_data_files(spark, readings, years)
+    older = L.count_data_files(spark, legacy, years)
+    return current.unionByName(older).agg(F.sum("files").cast("long").alias("files"))

@@ -47,3 +47,9 @@ def cleanest_provinces(spark: SparkSession, tables_dir: str, as_of=None, days: i
 
 def recommendation_history(spark: SparkSession, tables_dir: str, days: int = 7, n: int = 5) -> DataFrame:
     return REC.recommendation_history(cleaned(spark, tables_dir), days, n)
+
+
+def label_recommendations(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7,
+                          n: int = 5) -> DataFrame:
+    """The recommendation as the dashboard's table: rank, Province, Average PM2.5 (µg/m³)."""
+    return REC.label_recommendations(recommend_provinces(spark, tables_dir, as_of, days, n))

@@ -168,3 +168,12 @@ SELECT m.ts, m.year, m.month, m.day, m.hour, m.station_id, m.name_th, m.name_en,
        {PROVINCE_SQL.replace('area_en', 'm.area_en')} AS province
 FROM masked m LEFT JOIN fill f ON f.station_id = m.station_id AND f.ts = m.ts
 """
+
+READ_LEGACY_READINGS_SQL = LOAD_LAKE_SQL.split("UNION ALL", 1)[1]
+
+CONFORM_DECLARED_SCHEMA_SQL = f"""
+SELECT ts, CAST(year AS BIGINT) AS year, CAST(month AS BIGINT) AS month, CAST(day AS DOUBLE) AS day,
+       CAST(hour AS DOUBLE) AS hour, station_id, name_th, name_en, area_th, area_en, station_type,
+       lat, lon, CAST(color_id AS DOUBLE) AS color_id, CAST(aqi AS BIGINT) AS aqi
+FROM ({COERCE_READINGS_SQL}) c
+"""

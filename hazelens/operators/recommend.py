@@ -232,3 +232,22 @@ def label_recommendations(recommended: DataFrame) -> DataFrame:
     """The recommendation table with the dashboard's display headers (cluster dropped)."""
     kept = recommended.drop("cluster")
     return kept.withColumnsRenamed(RECOMMENDATION_HEADERS)
+
+
+# --- Reference SQL (DuckDB) for the tests: views readings and legacy_readings. ---
+# as_of defaults to the newest stamp in the lake; the window is the seven days before it.
+
+def _means_sql() -> str:
+    from hazelens.operators.clean import CLEAN_READINGS_SQL
+    return f"""WITH cleaned AS ({CLEAN_READINGS_SQL}),
+means AS (SELECT province, avg(aqi) AS avg_aqi, count(aqi) AS readings FROM cleaned
+          WHERE ts >= (SELECT max(ts) FROM cleaned) - INTERVAL 7 DAY AND province IS NOT NULL
+          GROUP BY province HAVING count(aqi) > 0)"""
+
+
+PROVINCE_MEANS_7D_SQL = f"{_means_sql()}\nSELECT * FROM means"
+
+CLEANEST_PROVINCES_SQL = f"""{_means_sql()}
+SELECT CAST(row_number() OVER (ORDER BY avg_aqi, province) AS INTEGER) AS rank, province, avg_aqi
+FROM means ORDER BY rank LIMIT 5
+"""

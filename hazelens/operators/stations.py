@@ -153,3 +153,13 @@ FROM (SELECT DISTINCT area_en FROM ({LOAD_LAKE_SQL}) l WHERE area_en IS NOT NULL
 
 
 STATION_PROVINCES_SQL = _station_provinces_sql()
+
+STATION_DIRECTORY_SQL = f"""{_cleaned_cte()},
+latest AS (SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY station_id ORDER BY {LATEST_ORDER_SQL}) AS rn
+                          FROM cleaned WHERE station_id IS NOT NULL) t WHERE rn = 1),
+span AS (SELECT station_id, min(ts) AS first_ts, max(ts) AS last_ts, count(*) AS readings,
+                count(DISTINCT name_en) AS names
+         FROM cleaned WHERE station_id IS NOT NULL GROUP BY station_id)
+SELECT l.station_id, l.name_en, l.area_en, l.province, l.lat, l.lon, s.first_ts, s.last_ts, s.readings, s.names
+FROM latest l JOIN span s ON s.station_id = l.station_id
+"""

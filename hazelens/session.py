@@ -9,7 +9,6 @@ of the mobile fleet.
 
 from __future__ import annotations
 
-import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -51,19 +50,14 @@ def apply_session_conf(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder for checkpoints and intermediate tables.
 
-    It is the cluster's ``spark.checkpoint.dir``.  Only when the session has
-    none (a local test) is a fresh local folder created and registered.
+    It is the cluster's ``spark.checkpoint.dir``.  Where the session has none, it is a folder in
+    the warehouse, which all executors share as well.
     """
-    root = spark.sparkContext.getCheckpointDir()
-    if not root:
-        root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = tempfile.mkdtemp(prefix="hazelens-ckpt-")
-        spark.sparkContext.setCheckpointDir(root)
-    elif not spark.sparkContext.getCheckpointDir():
-        spark.sparkContext.setCheckpointDir(root)
-        root = spark.sparkContext.getCheckpointDir() or root
-    return root.rstrip("/")
+    context = spark.sparkContext
+    if not context.getCheckpointDir():
+        warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+        context.setCheckpointDir(spark.conf.get("spark.checkpoint.dir", None) or f"{warehouse}/_scratch")
+    return context.getCheckpointDir().rstrip("/")
 
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
@@ -71,15 +65,6 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
-def local_path(uri: str) -> str:
-    """Strip a ``file:`` scheme so the path can be used with ``os``."""
-    if uri.startswith("file:"):
-        uri = uri[len("file:"):]
-        while uri.startswith("//"):
-            uri = uri[1:]
-    return uri
-
-
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
     jvm = spark.sparkContext._jvm
@@ -88,5 +73,5 @@ def path_exists(spark: SparkSession, uri: str) -> bool:
     return bool(path.getFileSystem(conf).exists(path))
 
 
-__all__ = ["build_session", "apply_session_conf", "checkpoint_root", "fresh_folder",
-           "local_path", "path_exists", "RECOMMENDED_CONF"]
+__all__ = ["build_session", "apply_session_conf", "checkpoint_root", "fresh_folder", "path_exists",
+           "RECOMMENDED_CONF"]

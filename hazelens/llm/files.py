@@ -1,0 +1,26 @@
+"""Files that tasks write to and read from the shared folder, in any store that Arrow can open."""
+
+from __future__ import annotations
+
+import uuid
+from collections.abc import Callable
+from typing import BinaryIO
+
+from pyarrow import fs
+
+
+def locate(uri: str) -> tuple[fs.FileSystem, str]:
+    """The file system and path of a URI or a plain absolute path."""
+    if uri.startswith("file:"):
+        uri = "/" + uri.removeprefix("file:").lstrip("/")
+    return fs.FileSystem.from_uri(uri)
+
+
+def publish(uri: str, write: Callable[[BinaryIO], object]) -> None:
+    """Write a file under a name of its own, then move it in place: a repeated task replaces it whole."""
+    store, path = locate(uri)
+    draft = f"{path}.{uuid.uuid4().hex}"
+    store.create_dir(path.rpartition("/")[0], recursive=True)
+    with store.open_output_stream(draft) as out:
+        write(out)
+    store.move(draft, path)

@@ -111,7 +111,7 @@ def fit_trees(stats: np.ndarray, label: np.ndarray) -> Trees:
 
 def _statistics(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple[pa.RecordBatch, np.ndarray]]:
     for batch in batches:
-        rows = [document_statistics(t.as_py() or b"") for t in batch.column("text")]
+        rows = [document_statistics(t.as_py() or b"") for t in batch.column("text").cast(pa.binary())]
         yield batch, np.array(rows, float).reshape(len(rows), 16 + len(MARKS))
 
 
@@ -154,3 +154,14 @@ def quality_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quality score of every document, learned from the labelled ones."""
     docs = table(spark, tables_dir, "documents")
     return score(docs, fit(docs, table(spark, tables_dir, "labels")))
+
+
+def drop_rejected(docs: DataFrame, labels: DataFrame, keep_from: float = KEEP_FROM) -> DataFrame:
+    """The documents that score well enough, columns unchanged."""
+    trees = fit(docs, labels)
+
+    def keep(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch, stats in _statistics(batches):
+            yield batch.filter(pa.array(trees.score(stats) >= keep_from))
+
+    return docs.mapInArrow(keep, docs.schema)

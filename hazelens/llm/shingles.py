@@ -14,13 +14,16 @@ _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)
 
 
-@lru_cache(maxsize=1)
-def _byte_values() -> tuple[np.ndarray, np.ndarray]:
-    """A random number for each byte, capitals A-Z as small letters; and which bytes are white space."""
+SPACE = bytes([32, *range(9, 14)])
+
+
+@lru_cache(maxsize=4)
+def _byte_values(separators: bytes) -> tuple[np.ndarray, np.ndarray]:
+    """A random number for each byte, capitals A-Z as small letters; and which bytes separate words."""
     values = np.random.default_rng(5).integers(0, 1 << 64, 256, np.uint64)
     values[65:91] = values[97:123]
     space = np.zeros(256, bool)
-    space[[32, *range(9, 14)]] = True
+    space[list(separators)] = True
     return values, space
 
 
@@ -48,7 +51,7 @@ def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
         first = last
 
 
-def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def word_hashes(texts: pa.Array, separators: bytes = SPACE) -> tuple[np.ndarray, np.ndarray]:
     """Hashes of the words of binary ``texts`` in order, and where each text's words begin."""
     offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     size = int(offsets[-1] - offsets[0])
@@ -56,7 +59,7 @@ def word_hashes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         return np.zeros(0, np.uint64), np.zeros(len(texts) + 1, np.int64)
     data = np.frombuffer(texts.buffers()[2], np.uint8)[offsets[0]:offsets[-1]]
     offsets = (offsets - offsets[0]).astype(np.int64)
-    values, space = _byte_values()
+    values, space = _byte_values(separators)
     blank = np.ones(size + 1, bool)
     blank[:-1] = space[data]
     inner = offsets[offsets < size]

@@ -18,19 +18,18 @@ import gzip
 import hashlib
 import io
 import json
-import uuid
 import zlib
 from collections.abc import Iterator
 from typing import BinaryIO
 from urllib.parse import quote
 
 import pyarrow as pa
-from pyarrow import fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
+from hazelens.llm.files import locate, publish
 from hazelens.session import fresh_folder
 
 LEVEL = 3
@@ -38,23 +37,6 @@ RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type
            "refers_to long, url string, payload binary")
 
 
-def locate(uri: str) -> tuple[fs.FileSystem, str]:
-    """The file system and path of a URI or a plain absolute path."""
-    if uri.startswith("file:"):
-        uri = "/" + uri.removeprefix("file:").lstrip("/")
-    return fs.FileSystem.from_uri(uri)
-
-
-def publish(uri: str, write) -> None:
-    """Write a file under a name of its own, then move it in place: a repeated task replaces it whole."""
-    store, path = locate(uri)
-    draft = f"{path}.{uuid.uuid4().hex}"
-    store.create_dir(path.rpartition("/")[0], recursive=True)
-    with store.open_output_stream(draft) as out:
-        write(out)
-    store.move(draft, path)
-
-
 def digest_of(payload: bytes) -> str:
     return base64.b32encode(hashlib.sha1(payload).digest()).decode()
 
@@ -152,7 +134,7 @@ def normalize_archives(archives: DataFrame) -> DataFrame:
                                       ["path", "index_path", "records"])
 
     found = archives.where("records > 0").select("path")
-    return materialize(found.repartition(F.col("path")).mapInArrow(
+    return materialize(found.repartition(max(1, found.count())).mapInArrow(
         rewrite, "path string, index_path string, records long"), "normalized-archives")
 
 
@@ -181,7 +163,7 @@ def read_archives(archives: DataFrame) -> DataFrame:
                     if rows:
                         yield pa.RecordBatch.from_pylist(rows, schema)
 
-    return archives.select("path", "index_path").repartition(F.col("path")).mapInArrow(read, RECORDS)
+    return archives.select("path", "index_path").repartition(max(1, archives.count())).mapInArrow(read, RECORDS)
 
 
 def link_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:

@@ -12,8 +12,9 @@ linked sets share an n-gram among the first fifth of each.
 2. Equal sets are one node, so copies are never paired with each other.
 3. Stars.  Each document is compared with one hub, the document sharing most of its prefix
    n-grams' fullest sets; this joins most of a large group without pairing its members.
-4. Rest.  Only documents in different groups that still share a prefix n-gram are paired; length,
-   positional and suffix filters discard most pairs, and each pair left is verified once.
+4. Rest.  Only documents in different groups that still share a prefix n-gram are paired, and only
+   where length and position allow a link; a suffix filter discards most pairs left, and each other
+   pair is verified once.
 
 Defined results: a null or blank text has an empty set and is linked with nothing.  A text of fewer
 than five words has its whole sequence as its only n-gram.  Letters A-Z count as small letters.
@@ -28,7 +29,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
@@ -37,7 +38,7 @@ from hazelens.llm.shingles import shingle_sets, slices
 
 PERCENT = 80
 # Text whose n-grams one bucket counts; the number of buckets follows the size of the corpus.
-BUCKET_BYTES = 24 << 20
+BUCKET_BYTES = 16 << 20
 SUFFIX_BINS = 32
 
 MESSAGES = pa.schema([
@@ -203,30 +204,49 @@ def link_stars(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
                   .select("a", F.col("top.b").alias("b")), nodes)
 
 
+def _size_bin(size: Column) -> Column:
+    """Sizes in bins about one percent wide."""
+    return F.floor(F.log2(size) * 64).cast("int")
+
+
 def pair_rest(prefixes: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between nodes of different groups that share a prefix n-gram."""
+    """Links between nodes of different groups that share a prefix n-gram.
+
+    Two sets that have their first common n-gram at a given position overlap in what follows it at
+    most, which bounds the size that the other set may have.  Sizes are therefore part of the join's
+    key: a set seeks smaller ones in the bins it can be linked with, and is found by larger ones
+    likewise, so members of a large group that are too far apart never meet.
+    """
     placed = prefixes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     salted = add_salt(placed, "node")
     mixed = totals_per_key(salted, ["gram"], {"low": F.min("component"), "high": F.max("component")},
                            {"low": F.min("low"), "high": F.max("high")}).where("low < high")
-    open_ = materialize(attach_totals(salted, mixed, ["gram"]).select("gram", "component", "node", "size", "position"),
-                        "open-prefixes")
-    parts = open_.select("gram", "component").distinct()
-    across = parts.alias("x").join(parts.alias("y"), "gram").where("x.component < y.component").select(
-        "gram", F.col("x.component").alias("component_a"), F.col("y.component").alias("component_b"))
-    side = lambda s: open_.select("gram", F.col("component").alias(f"component_{s}"), F.col("node").alias(s),
-                                  F.col("size").alias(f"size_{s}"), F.col("position").alias(f"position_{s}"))
+    size = F.col("size")
+    largest = F.floor((size - F.col("position")) * (100 + PERCENT) / PERCENT) - size
+    open_ = materialize(attach_totals(salted, mixed, ["gram"]).withColumn("largest", largest).select(
+        "gram", "component", "node", "size", "position", "largest", _size_bin(size).alias("bin")), "open-prefixes")
+
+    def bins(low: Column, high: Column) -> Column:
+        return F.explode(F.when(low <= high, F.sequence(_size_bin(low), _size_bin(high))))
+
+    def side(name: str, own: str, other: str, low: Column, high: Column) -> DataFrame:
+        return open_.select("gram", F.col("bin").alias(own), bins(low, high).alias(other),
+                            *[F.col(c).alias(f"{c}_{name}") for c in ("component", "node", "size", "position")])
+    larger = side("a", "bin_a", "bin_b", F.ceil(size * PERCENT / 100), F.least(size, "largest"))
+    smaller = side("b", "bin_b", "bin_a", size, F.least(F.floor(size * 100 / PERCENT), "largest"))
+    key = ["gram", "bin_a", "bin_b"]
+    across = (larger.select(*key, "component_a").distinct().join(smaller.select(*key, "component_b").distinct(), key)
+              .where("component_a != component_b"))
     needed = F.ceil(F.lit(PERCENT) * (F.col("size_a") + F.col("size_b")) / (100 + PERCENT))
     reachable = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
-    pairs = (across.join(side("a"), ["gram", "component_a"]).join(side("b"), ["gram", "component_b"])
-             .where(100 * F.least("size_a", "size_b") >= PERCENT * F.greatest("size_a", "size_b"))
-             .groupBy("a", "b", "size_a", "size_b").agg(F.max(reachable).alias("reachable"))
-             .where(F.col("reachable") >= needed))
-    return verify(_suffix_filter(pairs, nodes, needed).select("a", "b"), nodes)
+    pairs = (across.join(larger, [*key, "component_a"]).join(smaller, [*key, "component_b"])
+             .where((reachable >= needed) & ((F.col("size_a") > F.col("size_b")) | (F.col("node_a") < F.col("node_b"))))
+             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), needed.alias("needed")).distinct())
+    return verify(_suffix_filter(pairs, nodes).select("a", "b"), nodes)
 
 
-def _suffix_filter(pairs: DataFrame, nodes: DataFrame, needed) -> DataFrame:
+def _suffix_filter(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Drop pairs whose n-grams differ too much in number between any ranges of hashes."""
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -237,7 +257,7 @@ def _suffix_filter(pairs: DataFrame, nodes: DataFrame, needed) -> DataFrame:
     bins = materialize(nodes.select("node", "shared").mapInArrow(count, "node long, bins array<int>"), "suffix-bins")
     both = (pairs.join(bins.toDF("a", "bins_a"), "a").join(bins.toDF("b", "bins_b"), "b"))
     common = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
-    return both.where(common >= needed)
+    return both.where(common >= F.col("needed"))
 
 
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:

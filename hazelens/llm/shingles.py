@@ -8,7 +8,7 @@ from functools import lru_cache
 import numpy as np
 import pyarrow as pa
 
-SLICE_BYTES = 4 << 20
+SLICE_BYTES = 2 << 20
 SLICE_ROWS = 30_000
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _MIX = np.uint64(0xFF51AFD7ED558CCD)

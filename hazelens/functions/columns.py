@@ -41,8 +41,12 @@ ABOVE_BANDS_COLOR = "#a87383"
 UNIT = " µg/m³"
 
 _DECIMAL_NUMBER = r"^[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?$"
-_ASCII_INTEGER = r"^ *-?[0-9]+ *$"
-_NUMERIC_VARIANT_KINDS = ["TINYINT", "SMALLINT", "INT", "BIGINT", "FLOAT", "DOUBLE"]
+_ASCII_INTEGER = r"\A *-?[0-9]+ *\z"
+
+# Stands before every JSON number once numbers are kept as text.
+NUMBER_MARK = "\u0001"
+# What lies before a number outside strings (other characters and whole strings), then the number.
+_BARE_NUMBER = r'''\G((?:[^"\-0-9]++|"[^"\\]*+(?:\\.[^"\\]*+)*+")*+)(-?[0-9][0-9.eE+\-]*+)'''
 
 
 def _col(c: Column | str) -> Column:
@@ -93,21 +97,31 @@ def reading_timestamp(date: Column | str, time: Column | str) -> Column:
     return F.concat(_col(date), F.lit(" "), _col(time)).try_cast("timestamp_ntz")
 
 
+def mark_numbers(body: Column | str) -> Column:
+    """A JSON document whose numbers are marked strings, so that parsing keeps their spelling."""
+    return F.regexp_replace(_col(body), _BARE_NUMBER, r'$1"\\u0001$2"')
+
+
+def _is_number(value: Column) -> Column:
+    return value.startswith(NUMBER_MARK)
+
+
+def json_text(value: Column | str) -> Column:
+    """The text of a leaf as it was sent, be it a string or a number."""
+    value = _col(value)
+    return F.when(_is_number(value), F.substring(value, 2, 2**31 - 1)).otherwise(value)
+
+
 def json_integer(value: Column | str) -> Column:
-    """Integer of a JSON leaf held as a variant, or NULL when it is not one.
+    """Integer of a leaf parsed from a marked document, or NULL when it is not one.
 
     A JSON number counts, truncated toward zero; so does a string of ASCII
     digits with an optional leading minus and padding spaces.  ``"N/A"``,
     ``"12.0"``, booleans, objects and JSON null give NULL.
     """
     value = _col(value)
-    kind = F.schema_of_variant(value)
-    text = F.try_variant_get(value, "$", "string")
-    number = F.try_variant_get(value, "$", "double")
-    is_number = kind.isin(_NUMERIC_VARIANT_KINDS) | kind.startswith("DECIMAL")
-    return (F.when(kind == "STRING",
-                   F.when(text.rlike(_ASCII_INTEGER), F.trim(text).try_cast("int")))
-            .when(is_number, number.try_cast("int")))
+    return (F.when(_is_number(value), json_text(value).try_cast("double").try_cast("int"))
+            .when(value.rlike(_ASCII_INTEGER), F.trim(value).try_cast("int")))
 
 
 def calendar_parts(ts: Column | str) -> dict[str, Column]:

@@ -48,7 +48,7 @@ def station_hour_carry(df: DataFrame) -> DataFrame:
     It is the largest value at the latest hour not after it that has one, or
     NULL before the station's first valid reading.
     """
-    hours = (df.where(F.col("station_id").isNotNull())
+    hours = (df.where(F.col("station_id").isNotNull() & F.col("ts").isNotNull())
                .groupBy("station_id", "ts")
                .agg(F.max("aqi").alias("hour_max")))
     upto_now = (Window.partitionBy("station_id").orderBy("ts")
@@ -85,14 +85,22 @@ def with_province(df: DataFrame) -> DataFrame:
     return df.withColumn("province", province_of("area_en"))
 
 
+def clean_coerced(coerced: DataFrame, history: DataFrame | None = None) -> DataFrame:
+    """Clean readings whose coordinates are numbers; ``stored_aqi`` keeps the value as it was received.
+
+    ``history`` (default ``coerced``) supplies the readings that gaps are filled from.
+    """
+    history = mask_negative((coerced if history is None else history).select("station_id", "ts", "aqi"))
+    deduped = drop_exact_duplicates(coerced).withColumn("stored_aqi", F.col("aqi"))
+    return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS, "stored_aqi")
+
+
 def clean_readings(lake: DataFrame) -> DataFrame:
     """The cleaned readings table: 15 reading columns plus ``province``.
 
     The result does not depend on input order or on repeated rows.
     """
-    deduped = drop_exact_duplicates(coerce_readings(lake))
-    history = mask_negative(lake.select("station_id", "ts", "aqi"))
-    return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS)
+    return clean_readings_traced(lake).drop("stored_aqi")
 
 
 def clean_readings_traced(lake: DataFrame) -> DataFrame:
@@ -100,9 +108,7 @@ def clean_readings_traced(lake: DataFrame) -> DataFrame:
 
     Used by reports on the fill itself (how many readings it repaired).
     """
-    deduped = drop_exact_duplicates(coerce_readings(lake)).withColumn("stored_aqi", F.col("aqi"))
-    history = mask_negative(lake.select("station_id", "ts", "aqi"))
-    return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS, "stored_aqi")
+    return clean_coerced(coerce_readings(lake), lake)
 
 
 # --- Reference SQL (DuckDB), an independent formulation used by the tests. ---

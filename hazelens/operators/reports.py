@@ -40,6 +40,12 @@ def hourly_trend(cleaned: DataFrame) -> DataFrame:
             .agg(F.avg("aqi").alias("avg_aqi"), F.count(F.lit(1)).alias("readings")))
 
 
+def hourly_province_means(cleaned: DataFrame) -> DataFrame:
+    """Mean reading per province and poll stamp, weighted by row."""
+    return (_known(cleaned).groupBy("province", "ts")
+            .agg(F.avg("aqi").alias("avg_aqi"), F.count(F.lit(1)).alias("readings")))
+
+
 def trend(cleaned: DataFrame, start, end, provinces: Sequence[str] | None = (ALL_PROVINCES,)) -> DataFrame:
     """Province trend lines of a selection.
 

@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from hazelens.functions.columns import ALL_PROVINCES, GOOD_THRESHOLD
 from hazelens.operators import clean as C
+from hazelens.operators import episodes as E
 from hazelens.operators import profile as P
 from hazelens.operators import reports as R
 from hazelens.operators import stations as S
@@ -19,14 +20,15 @@ from hazelens.session import apply_session_conf, fresh_folder
 from hazelens.sources import lake as L
 
 
-def _paths(tables_dir: str) -> tuple[str, str]:
+def table_paths(tables_dir: str) -> tuple[str, str]:
+    """The current and the older lake in a folder of tables."""
     root = tables_dir.rstrip("/")
     return f"{root}/{READINGS_TABLE}", f"{root}/{LEGACY_TABLE}"
 
 
 def lake(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_session_conf(spark)
-    readings, legacy = _paths(tables_dir)
+    readings, legacy = table_paths(tables_dir)
     return L.load_lake(spark, readings, legacy)
 
 
@@ -70,13 +72,13 @@ def load_lake(spark: SparkSession, tables_dir: str) -> DataFrame:
 def read_legacy_readings(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The older lake converted to the current layout."""
     apply_session_conf(spark)
-    return L.read_legacy_readings(spark, _paths(tables_dir)[1])
+    return L.read_legacy_readings(spark, table_paths(tables_dir)[1])
 
 
 def read_lake_year(spark: SparkSession, tables_dir: str, years: Sequence[int] = (2025,)) -> DataFrame:
     """The lake restricted to some calendar years."""
     apply_session_conf(spark)
-    readings, legacy = _paths(tables_dir)
+    readings, legacy = table_paths(tables_dir)
     return L.read_lake_year(spark, readings, legacy, years)
 
 
@@ -116,7 +118,7 @@ def preview_readings(spark: SparkSession, tables_dir: str, n: int = 5) -> DataFr
 
 def lake_overlap(spark: SparkSession, tables_dir: str) -> DataFrame:
     apply_session_conf(spark)
-    readings, legacy = _paths(tables_dir)
+    readings, legacy = table_paths(tables_dir)
     return P.lake_overlap(L.read_readings(spark, readings), L.read_legacy_readings(spark, legacy))
 
 
@@ -182,6 +184,24 @@ def station_renames(spark: SparkSession, tables_dir: str) -> DataFrame:
     return S.station_renames(cleaned(spark, tables_dir))
 
 
+# --- what happened at stations ---------------------------------------------------
+
+def station_gaps(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.station_gaps(lake(spark, tables_dir))
+
+
+def station_24h_means(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.station_24h_means(lake(spark, tables_dir))
+
+
+def province_daily_exceedances(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return E.province_daily_exceedances(lake(spark, tables_dir))
+
+
+def mobile_unit_tracks(spark: SparkSession, tables_dir: str, fleet_id: str = E.FLEET_ID) -> DataFrame:
+    return E.mobile_unit_tracks(lake(spark, tables_dir), fleet_id)
+
+
 # --- reports -------------------------------------------------------------------
 
 def color_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -293,7 +313,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=None, start_da
 def count_data_files(spark: SparkSession, tables_dir: str, years: Sequence[int] | None = None) -> DataFrame:
     """Number of Parquet data files making up both lakes (a listing; contents are not read)."""
     apply_session_conf(spark)
-    readings, legacy = _paths(tables_dir)
+    readings, legacy = table_paths(tables_dir)
     current = L.count_data_files(spark, readings, years)
     older = L.count_data_files(spark, legacy, years)
     return current.unionByName(older).agg(F.sum("files").cast("long").alias("files"))

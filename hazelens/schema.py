@@ -32,6 +32,11 @@ READINGS_SCHEMA = T.StructType([
     T.StructField("aqi", T.IntegerType()),
 ])
 
+CLEAN_SCHEMA = T.StructType([
+    *[T.StructField(f.name, T.DoubleType()) if f.name in ("lat", "lon") else f for f in READINGS_SCHEMA.fields],
+    T.StructField("province", T.StringType()),
+])
+
 LEGACY_SCHEMA = T.StructType([
     T.StructField("timestamp_ns", T.LongType()),
     T.StructField("year", T.LongType()),
@@ -60,9 +65,7 @@ SELECTIONS_SCHEMA = T.StructType([
     T.StructField("provinces", T.ArrayType(T.StringType())),
 ])
 
-# Station objects of a snapshot body.  Every attribute leaf is read as text so
-# that both 7 and "7" are accepted; the two measures stay variants so that a
-# JSON number can be told from a JSON string.
+# Station objects of a snapshot body.  Every leaf is read as text, numbers marked as such.
 STATION_OBJECT_SCHEMA = T.StructType([
     T.StructField("stationID", T.StringType()),
     T.StructField("nameTH", T.StringType()),
@@ -76,8 +79,8 @@ STATION_OBJECT_SCHEMA = T.StructType([
         T.StructField("date", T.StringType()),
         T.StructField("time", T.StringType()),
         T.StructField("PM25", T.StructType([
-            T.StructField("color_id", T.VariantType()),
-            T.StructField("aqi", T.VariantType()),
+            T.StructField("color_id", T.StringType()),
+            T.StructField("aqi", T.StringType()),
         ])),
     ])),
 ])

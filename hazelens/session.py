@@ -19,7 +19,6 @@ RECOMMENDED_CONF = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.coalescePartitions.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
-    "spark.sql.sources.partitionOverwriteMode": "dynamic",
 }
 
 
@@ -68,13 +67,22 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{checkpoint_root(spark)}/{purpose}/{uuid.uuid4().hex}"
 
 
+def _file_system(spark: SparkSession, uri: str):
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(uri)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()), path
+
+
 def path_exists(spark: SparkSession, uri: str) -> bool:
     """Whether a path exists, through Hadoop's file system (works for any scheme)."""
-    jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
-    path = jvm.org.apache.hadoop.fs.Path(uri)
-    return bool(path.getFileSystem(conf).exists(path))
+    store, path = _file_system(spark, uri)
+    return bool(store.exists(path))
+
+
+def is_file(spark: SparkSession, uri: str) -> bool:
+    """Whether a path is a single file rather than a folder."""
+    store, path = _file_system(spark, uri)
+    return bool(store.getFileStatus(path).isFile())
 
 
-__all__ = ["build_session", "apply_session_conf", "checkpoint_root", "fresh_folder", "path_exists",
+__all__ = ["build_session", "apply_session_conf", "checkpoint_root", "fresh_folder", "is_file", "path_exists",
            "RECOMMENDED_CONF"]

@@ -13,6 +13,7 @@ from collections.abc import Iterable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from hazelens.schema import (
     LEGACY_SCHEMA,
@@ -21,7 +22,29 @@ from hazelens.schema import (
     READINGS_SCHEMA,
     TEXT_COLUMNS,
 )
+from hazelens.session import is_file, path_exists
 
+# Folders of an ingest output: what batch ingest appends to, and what a stream writes.
+BATCH_FOLDER, STREAMED_FOLDER = "lake", "streamed"
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType,
+                 max_files_per_trigger: int | None = None) -> DataFrame:
+    """A stream of the rows of a table, be it a folder that files arrive in or a single Parquet file."""
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", str(max_files_per_trigger))
+    if is_file(spark, path):
+        folder, _, name = path.rstrip("/").rpartition("/")
+        return reader.option("pathGlobFilter", name).parquet(folder)
+    return reader.parquet(path)
+
+
+def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
+    """All readings ingested into ``output_dir``, in batches or by a stream."""
+    parts = [read_readings(spark, f"{output_dir}/{folder}") for folder in (BATCH_FOLDER, STREAMED_FOLDER)
+             if path_exists(spark, f"{output_dir}/{folder}")]
+    return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 
 
 def read_readings(spark: SparkSession, path: str | list[str]) -> DataFrame:

@@ -142,7 +142,8 @@ def lake_overlap(current: DataFrame, legacy: DataFrame) -> DataFrame:
     Rows compare on all 15 columns with NULLs equal (a grouping, not a join,
     so NULL-bearing rows still match).
     """
-    tagged = (current.select(*READING_COLUMNS, F.lit(1).alias("cur"), F.lit(0).alias("leg"))
+    shared_stamps = legacy.select("ts").distinct()
+    tagged = (current.join(shared_stamps, "ts", "left_semi").select(*READING_COLUMNS, F.lit(1).alias("cur"), F.lit(0).alias("leg"))
               .unionByName(legacy.select(*READING_COLUMNS, F.lit(0).alias("cur"), F.lit(1).alias("leg"))))
     rows = tagged.groupBy(*READING_COLUMNS).agg(F.max("cur").alias("cur"), F.max("leg").alias("leg"))
     per_ts = (rows.groupBy("ts")

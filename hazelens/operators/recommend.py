@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelens.operators.filters import trailing_window
+from hazelens.session import checkpoint_root
 
 # The grouped pandas function is shipped to executors by value, so Python
 # workers need no installed copy of this package.
@@ -120,7 +121,9 @@ def cluster_lloyd(means: DataFrame, k: int = 3, seed: int = 42, max_iter: int =
     from pyspark.ml.clustering import KMeans
     from pyspark.ml.feature import VectorAssembler
 
-    means = means.where(F.col("avg_aqi").isNotNull()).select("province", "avg_aqi")
+    # One row per province, read again by every step below.
+    checkpoint_root(means.sparkSession)
+    means = means.where(F.col("avg_aqi").isNotNull()).select("province", "avg_aqi").checkpoint()
     distinct = means.select("avg_aqi").distinct().count()
     if distinct == 0:
         return means.select("province", "avg_aqi", F.lit(0).alias("cluster")).limit(0)

@@ -15,7 +15,7 @@ from hazelens.operators import profile as P
 from hazelens.operators import reports as R
 from hazelens.operators import stations as S
 from hazelens.operators.filters import select_readings as _select_readings
-from hazelens.schema import LEGACY_TABLE, READINGS_TABLE
+from hazelens.schema import CLEAN_COLUMNS, CLEAN_SCHEMA, LEGACY_TABLE, READINGS_TABLE
 from hazelens.session import apply_session_conf, fresh_folder
 from hazelens.sources import lake as L
 
@@ -135,21 +135,17 @@ def clean_readings(spark: SparkSession, tables_dir: str, output: str | None = No
     return read_cleaned(spark, output)
 
 
-def write_cleaned(df: DataFrame, path: str, mode: str = "overwrite") -> None:
-    """Store cleaned readings partitioned by calendar day for date-pruned reports."""
-    (df.sortWithinPartitions("year", "month", "day", "station_id", "ts")
-       .write.mode(mode).partitionBy("year", "month", "day").parquet(path))
+def write_cleaned(df: DataFrame, path: str) -> None:
+    """Store cleaned readings in a new folder, partitioned by calendar day for date-pruned reports.
+
+    An existing table is never replaced: storing over it is an error.
+    """
+    (L.gather(df, "year", "month", "day").sortWithinPartitions("year", "month", "day", "station_id", "ts")
+       .write.partitionBy("year", "month", "day").parquet(path))
 
 
 def read_cleaned(spark: SparkSession, path: str) -> DataFrame:
-    from hazelens.schema import CLEAN_COLUMNS
-    from pyspark.sql import types as T
-    schema = T.StructType([
-        *[f for f in L.READINGS_SCHEMA.fields if f.name not in ("lat", "lon")],
-        T.StructField("lat", T.DoubleType()), T.StructField("lon", T.DoubleType()),
-        T.StructField("province", T.StringType()),
-    ])
-    return spark.read.schema(schema).parquet(path).select(*CLEAN_COLUMNS)
+    return spark.read.schema(CLEAN_SCHEMA).parquet(path).select(*CLEAN_COLUMNS)
 
 
 def station_hour_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -165,11 +161,13 @@ def station_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def list_provinces(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.list_provinces(cleaned(spark, tables_dir))
+    """Distinct provinces.  Cleaning changes no address, so the lake's distinct addresses are enough."""
+    return S.list_provinces(S.station_provinces(lake(spark, tables_dir)))
 
 
 def date_bounds(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return S.date_bounds(cleaned(spark, tables_dir))
+    """First and last date.  Cleaning adds and drops no stamp, so the lake's stamps are enough."""
+    return S.date_bounds(lake(spark, tables_dir))
 
 
 def latest_per_station(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -231,7 +229,7 @@ def trend(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
 def worst_station_cards(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
                         provinces: Sequence[str] = (ALL_PROVINCES,), n: int = 10) -> DataFrame:
     start_date, end_date = _range(spark, tables_dir, start_date, end_date)
-    return R.worst_station_cards(cleaned(spark, tables_dir), start_date, end_date, provinces, n)
+    return R.worst_station_cards(clean_readings(spark, tables_dir), start_date, end_date, provinces, n)
 
 
 def card_display(spark: SparkSession, tables_dir: str, start_date=None, end_date=None,
@@ -265,7 +263,7 @@ def scorecard_display(spark: SparkSession, tables_dir: str, as_of=None) -> DataF
 
 
 def scorecard_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return R.scorecard_history(cleaned(spark, tables_dir))
+    return R.scorecard_history(clean_readings(spark, tables_dir))
 
 
 def count_currently_good_stations(spark: SparkSession, tables_dir: str, as_of=None) -> DataFrame:
@@ -301,7 +299,7 @@ def dashboard_refresh(spark: SparkSession, tables_dir: str, as_of=None, start_da
         "recommendations": REC.recommend_from_clusters(REC.cluster_exact(REC.province_means(stored, as_of))),
     }
     for name, df in panels.items():
-        df.write.mode("overwrite").parquet(f"{output}/{name}")
+        df.write.parquet(f"{output}/{name}")
     summary = [spark.read.parquet(f"{output}/{name}").agg(F.count(F.lit(1)).alias("rows"))
                .select(F.lit(name).alias("panel"), "rows") for name in panels]
     out = summary[0]

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelens.operators import recommend as REC
-from hazelens.plans.lake import _as_of, cleaned
+from hazelens.plans.lake import _as_of, clean_readings, cleaned
 
 
 def province_means_7d(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7) -> DataFrame:
@@ -46,7 +46,7 @@ def cleanest_provinces(spark: SparkSession, tables_dir: str, as_of=None, days: i
 
 
 def recommendation_history(spark: SparkSession, tables_dir: str, days: int = 7, n: int = 5) -> DataFrame:
-    return REC.recommendation_history(cleaned(spark, tables_dir), days, n)
+    return REC.recommendation_history(clean_readings(spark, tables_dir), days, n)
 
 
 def label_recommendations(spark: SparkSession, tables_dir: str, as_of=None, days: int = 7,

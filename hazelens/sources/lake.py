@@ -109,15 +109,20 @@ def read_lake_year(spark: SparkSession, readings_path: str | list[str],
     return lake.where(F.col("year").isin(years))
 
 
+def gather(df: DataFrame, *columns: str) -> DataFrame:
+    """Bring rows of equal ``columns`` together before a partitioned write.
+
+    Each folder then gets few files.  Adaptive execution merges small shares and splits large ones.
+    """
+    return df.hint("rebalance", *[F.col(c) for c in columns])
+
+
 def write_readings(df: DataFrame, path: str, mode: str = "append") -> None:
     """Append readings to a lake partitioned by year, month, day and hour.
 
-    Rows are first clustered by the directory keys so each hour is written by
-    one task (one file per hour and batch rather than one per task).  A write
-    error propagates to the caller.
+    A write error propagates to the caller.
     """
-    (df.select(*READING_COLUMNS)
-       .repartition(*PARTITION_COLUMNS)
+    (gather(df.select(*READING_COLUMNS), *PARTITION_COLUMNS)
        .write.mode(mode)
        .partitionBy(*PARTITION_COLUMNS)
        .parquet(path))

@@ -3,11 +3,15 @@
 import datetime as dt
 import os
 
+import pytest
+from pyspark.errors import AnalysisException
+
 from hazelens.operators import clean as C
 from hazelens.operators import reports as R
 from hazelens.operators.filters import select_readings
+from hazelens.plans import lake, recommend, selections
 from hazelens.plans.lake import read_cleaned, write_cleaned
-from hazelens.sources.lake import load_lake
+from hazelens.sources.lake import load_lake, write_readings
 
 
 def _plan(df):
@@ -34,3 +38,35 @@ def test_date_selection_is_pushed_to_the_stored_table(spark, data_root, scratch)
     plan = _plan(select_readings(stored, dt.date(2025, 4, 10), dt.date(2025, 4, 11)))
     assert "PushedFilters" in plan and "ts" in plan.split("PushedFilters")[1][:400]
 
+
+
+def _lake_scans(df):
+    return _plan(df).count("FileScan parquet")
+
+
+def test_bounds_and_provinces_need_no_cleaning(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for df in (lake.date_bounds(spark, tables), lake.list_provinces(spark, tables)):
+        assert _lake_scans(df) == 2 and "aqi" not in _plan(df)
+
+
+def test_reports_with_several_passes_clean_once(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for df in (lake.worst_station_cards(spark, tables), lake.scorecard_history(spark, tables),
+               recommend.recommendation_history(spark, tables), selections.selection_cards(spark, tables)):
+        assert "readings.parquet" not in _plan(df)
+
+
+def test_storing_never_replaces_a_table(spark, data_root, scratch):
+    cleaned = C.clean_readings(_lake(spark, data_root))
+    write_cleaned(cleaned, f"{scratch}/cleaned")
+    with pytest.raises(AnalysisException):
+        write_cleaned(cleaned.limit(1), f"{scratch}/cleaned")
+    assert read_cleaned(spark, f"{scratch}/cleaned").count() == cleaned.count()
+
+
+def test_stored_days_have_few_files(spark, data_root, scratch):
+    write_cleaned(C.clean_readings(_lake(spark, data_root)), f"{scratch}/cleaned")
+    write_readings(_lake(spark, data_root), f"{scratch}/lake")
+    for folder, _, files in os.walk(scratch):
+        assert sum(f.endswith(".parquet") for f in files) <= 2, folder

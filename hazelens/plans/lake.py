@@ -10,7 +10,10 @@ from pyspark.sql import functions as F
 
 from hazelens.functions.columns import ALL_PROVINCES, GOOD_THRESHOLD
 from hazelens.operators import clean as C
+from hazelens.operators import dimension as D
 from hazelens.operators import episodes as E
+from hazelens.operators import forecast as FC
+from hazelens.operators import neighbours as N
 from hazelens.operators import profile as P
 from hazelens.operators import reports as R
 from hazelens.operators import stations as S
@@ -200,6 +203,27 @@ def mobile_unit_tracks(spark: SparkSession, tables_dir: str, fleet_id: str = E.F
     return E.mobile_unit_tracks(lake(spark, tables_dir), fleet_id)
 
 
+def forecast_next_day(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None) -> DataFrame:
+    """Next-day forecast; by default as of a day before the newest stamp, so that it can be judged."""
+    if as_of is None:
+        latest = latest_stamp(spark, tables_dir)
+        as_of = latest - dt.timedelta(hours=24) if latest else dt.datetime(1970, 1, 1)
+    return FC.forecast_next_day(_deduped(spark, tables_dir), as_of)
+
+
+def compare_neighbours(spark: SparkSession, tables_dir: str, radius_km: float = 50.0) -> DataFrame:
+    return N.compare_neighbours(_deduped(spark, tables_dir), station_directory(spark, tables_dir), radius_km)
+
+
+def split_station_dimension(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
+    """Store the lake as ``stations`` and ``facts`` under ``output``; returns the station dimension."""
+    output = output or fresh_folder(spark, "station-dimension")
+    D.station_dimension(lake(spark, tables_dir)).write.parquet(f"{output}/stations")
+    stations = spark.read.parquet(f"{output}/stations")
+    D.station_facts(lake(spark, tables_dir), stations).write.parquet(f"{output}/facts")
+    return stations
+
+
 # --- reports -------------------------------------------------------------------
 
 def color_band_counts(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -31,17 +31,13 @@ def add_salt(rows: DataFrame, *spread_by: str, salts: int = SALTS) -> DataFrame:
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))
 
 
-def totals_per_key(salted: DataFrame, keys: list[str], partial: dict[str, Column],
-                   total: dict[str, Column]) -> DataFrame:
-    """Aggregate per key in two steps, so a key with a third of all rows is never in one task.
+def totals_per_key(salted: DataFrame, keys: list[str], **totals: Column) -> DataFrame:
+    """Aggregate per key; tasks combine their own rows first, so hot keys stay small.
 
-    ``partial`` aggregates the rows of a key and salt, ``total`` those results.
     ``_salts`` is a bitmap of the salts that the key's rows have.
     """
-    parts = salted.groupBy(*keys, "_salt").agg(*[c.alias(n) for n, c in partial.items()])
-    bit = F.expr("shiftleft(1L, _salt)")
-    return parts.groupBy(*keys).agg(*[c.alias(n) for n, c in total.items()],
-                                    F.bit_or(bit).alias("_salts"))
+    return salted.groupBy(*keys).agg(*[c.alias(n) for n, c in totals.items()],
+                                     F.bit_or(F.expr("shiftleft(1L, _salt)")).alias("_salts"))
 
 
 def attach_totals(salted: DataFrame, totals: DataFrame, keys: list[str],

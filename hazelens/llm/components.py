@@ -11,7 +11,7 @@ from hazelens.llm.common import add_salt, attach_totals, materialize, totals_per
 def _with_least(edges: DataFrame) -> DataFrame:
     """Directed edges (a, b) with the least of a's neighbours; hubs are split over salts."""
     salted = add_salt(edges, "b")
-    least = totals_per_key(salted, ["a"], {"least": F.min("b")}, {"least": F.min("least")})
+    least = totals_per_key(salted, ["a"], least=F.min("b"))
     return attach_totals(salted, least, ["a"])
 
 

@@ -8,7 +8,8 @@ new ones are appended.
 Defined results: a null text counts as the empty text, which is a text like any
 other.  Of equal texts within one batch the row with the largest id stays; a
 text that an earlier batch holds is dropped in favour of that batch's row.  Rows
-repeated under one id each get a result row.  An empty batch changes nothing.
+repeated under one id each get a result row.  Rows without an id are dropped for no
+other and stay where no equal text has an id.  An empty batch changes nothing.
 """
 
 from __future__ import annotations
@@ -41,9 +42,7 @@ def ingest_batch(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "
         F.col(id_col).cast("long").alias("doc_id"),
         F.sha2(F.coalesce(F.col(text_col), F.lit("")), 256).alias("digest")), "digests")
     salted = add_salt(digests, "doc_id")
-    batch = totals_per_key(
-        salted, ["digest"], {"top": F.max("doc_id"), "rows": F.count(F.lit(1))},
-        {"top": F.max("top"), "group_size": F.sum("rows")})
+    batch = totals_per_key(salted, ["digest"], top=F.max("doc_id"), group_size=F.count(F.lit(1)))
     known = spark.table(index).select("digest", "kept_id")
     groups = materialize(batch.join(known, "digest", "left"), "digest-groups")
     new = groups.select("digest", "top").join(known, "digest", "left_anti")
@@ -59,8 +58,12 @@ def ingest_batch(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "
 
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, columns unchanged; rows repeated under one id collapse."""
-    kept = deduplicate(docs).where("kept").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"])
+    found = materialize(deduplicate(docs), "exact-copies")
+    gone = found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
+    left = docs.join(gone, "doc_id", "left_anti")
+    # Texts are compared again only where an id is repeated at all.
+    repeated = found.where("kept").groupBy("text_sha256").count().where("count > 1")
+    return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])
 
 
 def deduplicate(docs: DataFrame) -> DataFrame:

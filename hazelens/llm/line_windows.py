@@ -8,39 +8,49 @@ Web text often holds a whole paragraph without a line break, so a line also ends
 White space at a line's end is not compared, but stays with the lines that stay.
 
 Defined results: a null text stays null and has no lines.  A text of fewer than three lines has no
-window and stays whole; a run that repeats within one document is removed there too.  A document that
-is covered whole becomes the empty text.  Rows with equal ids and texts collapse to one.  Other
-columns are kept.
+window and stays whole; a run that repeats within one document is removed there too, but for its
+first place.  A document that is covered whole becomes the empty text.  Rows that repeat an id are one
+document; rows without an id lose nothing.  Other columns are kept.  The noncharacter U+FFFF marks the
+ends of lines inside the operator, so texts may not hold it.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
 
 WINDOW = 3
-LINE_END = r"(?<=\n)|(?<=[.!?] )"
+LINE_ENDS = ["\n", ". ", "! ", "? "]
+MARK = "\uffff"
+
+
+def split_lines(text: Column) -> Column:
+    """The text's lines, each with its end."""
+    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), LINE_ENDS, text)
+    return F.split(marked, MARK)
 
 
 def repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """(doc_id, covered): the lines of each document, counted from 0, that an earlier text holds."""
-    lines = F.transform(F.split("text", LINE_END), lambda x: F.regexp_replace(x, r"\s+$", ""))
-    hashed = docs.select("doc_id", F.transform(lines, lambda x: F.xxhash64(x)).alias("h"),
-                         F.transform(lines, lambda x: F.xxhash64(F.lit(width), x)).alias("g"))
-    # Two hashes of 64 bits each, so that different windows never meet by chance.
-    starts = F.sequence(F.lit(0), F.size("h") - width)
-    keys = F.transform(starts, lambda i: F.struct(
-        i.alias("line"), F.xxhash64(*[F.get("h", i + k) for k in range(width)]).alias("h"),
-        F.xxhash64(*[F.get("g", i + k) for k in range(width)]).alias("g")))
-    windows = (hashed.where(F.size("h") >= width).select("doc_id", F.explode(keys).alias("w"))
-               .select("doc_id", "w.*"))
-    salted = add_salt(windows, "doc_id", "line")
-    place = F.struct("doc_id", "line")
-    repeated = totals_per_key(salted, ["h", "g"], {"first": F.min(place), "n": F.count(F.lit(1))},
-                              {"first": F.min("first"), "n": F.sum("n")}).where("n > 1").drop("n")
-    later = attach_totals(salted, repeated, ["h", "g"]).where(place != F.col("first"))
+    hashed = docs.select("doc_id", F.transform(
+        split_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\r\n")))).alias("lines"))
+    starts = F.when(F.size("lines") >= width, F.sequence(F.lit(0), F.size("lines") - width))
+    windows = hashed.select("doc_id", "lines", F.explode(starts).alias("line"))
+    # Hashes of 64 and 32 bits, so that different windows never meet by chance.
+    run = [F.get("lines", F.col("line") + k) for k in range(width)]
+    salted = add_salt(materialize(windows.select(
+        "doc_id", "line", F.xxhash64(*run).alias("h"), F.hash(*run).alias("g")), "line-windows"), "doc_id", "line")
+    repeated = totals_per_key(salted, ["h", "g"], first_doc=F.min("doc_id"), n=F.count(F.lit(1))).where("n > 1")
+    found = materialize(attach_totals(salted, repeated, ["h", "g"]).select("doc_id", "line", "h", "g", "first_doc"),
+                        "repeated-windows")
+    # Within the first document, all but the first place count as later ones too.
+    at_home = found.where("doc_id = first_doc").withColumn(
+        "first_line", F.min("line").over(Window.partitionBy("h", "g"))).where("line > first_line")
+    later = found.where("doc_id > first_doc").select("doc_id", "line").unionByName(at_home.select("doc_id", "line"))
     return later.groupBy("doc_id").agg(F.collect_set("line").alias("starts")).select(
         "doc_id", F.array_distinct(F.flatten(F.transform(
             "starts", lambda s: F.sequence(s, s + width - 1)))).alias("covered"))
@@ -49,13 +59,13 @@ def repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 def remove_repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """The documents without covered lines, with ``lines`` and ``removed_lines`` counted."""
     covered = materialize(repeated_lines(docs, width), "covered-lines").withColumnRenamed("covered", "_covered")
-    lines = F.split("text", LINE_END)
-    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col("_covered"))
-    kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "")
-    return docs.join(covered, "doc_id", "left").select(
+    lines = split_lines(F.col("text"))
+    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
+    kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "")
+    return docs.join(covered, "doc_id", "left").withColumn("_lines", lines).select(
         *[c for c in docs.columns if c != "text"],
         F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("lines"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("lines"),
         F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"))
 
 

@@ -186,8 +186,7 @@ def verify(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
         salted = add_salt(pairs, other)
         sets = nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
                             F.col("shared").alias(f"shared_{side}"))
-        used = totals_per_key(salted.select(side, "_salt"), [side], {"n": F.count(F.lit(1))}, {"n": F.sum("n")})
-        pairs = attach_totals(salted, used.drop("n").join(sets, side), [side])
+        pairs = attach_totals(salted, totals_per_key(salted, [side]).join(sets, side), [side])
     return materialize(pairs.select("a", "b", "size_a", "size_b", "shared_a", "shared_b")
                        .mapInArrow(_compare, "a long, b long"), "near-duplicate-links")
 
@@ -195,9 +194,7 @@ def verify(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
 def link_stars(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
     """Links of each node with its most frequent hub: the fullest shared set among its n-grams' nodes."""
     salted = add_salt(prefixes.select("gram", "node", "unique"), "node")
-    hub = F.min(F.struct("unique", "node"))
-    hubs = totals_per_key(salted, ["gram"], {"hub": hub, "n": F.count(F.lit(1))},
-                          {"hub": F.min("hub"), "n": F.sum("n")}).where("n > 1")
+    hubs = totals_per_key(salted, ["gram"], hub=F.min(F.struct("unique", "node")), n=F.count(F.lit(1))).where("n > 1")
     votes = (attach_totals(salted, hubs, ["gram"]).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
              .where("a != b").groupBy("a", "b").count())
     return verify(votes.groupBy("a").agg(F.max(F.struct("count", "b")).alias("top"))
@@ -220,8 +217,7 @@ def pair_rest(prefixes: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataF
     placed = prefixes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
         "component", F.coalesce("component", "node"))
     salted = add_salt(placed, "node")
-    mixed = totals_per_key(salted, ["gram"], {"low": F.min("component"), "high": F.max("component")},
-                           {"low": F.min("low"), "high": F.max("high")}).where("low < high")
+    mixed = totals_per_key(salted, ["gram"], low=F.min("component"), high=F.max("component")).where("low < high")
     size = F.col("size")
     largest = F.floor((size - F.col("position")) * (100 + PERCENT) / PERCENT) - size
     open_ = materialize(attach_totals(salted, mixed, ["gram"]).withColumn("largest", largest).select(
@@ -264,8 +260,8 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that each document reaches over links."""
     index = index_documents(docs)
     salted = add_salt(index.where("n_shingles > 0").select("doc_id", "digest"), "doc_id")
-    copies = materialize(attach_totals(salted, totals_per_key(
-        salted, ["digest"], {"node": F.min("doc_id")}, {"node": F.min("node")}), ["digest"]).distinct(), "copies")
+    copies = materialize(attach_totals(
+        salted, totals_per_key(salted, ["digest"], node=F.min("doc_id")), ["digest"]).distinct(), "copies")
     shared = index.where("shared is not null").select("digest", F.col("n_shingles").alias("size"), "shared")
     nodes = materialize(shared.join(copies.where("doc_id = node").select("digest", "node").distinct(), "digest")
                         .dropDuplicates(["digest"]).select("node", "size", "shared"), "ngram-nodes")

@@ -72,8 +72,7 @@ def scan(docs: DataFrame, owner: str = "source", repository: str = "doc_id") ->
     """Secrets of every row: (doc_id, spans), each span with its kind, place, owners and repositories."""
     rows, candidates = find_candidates(docs, owner, repository)
     salted = add_salt(candidates, "row_id", "start")
-    held = totals_per_key(salted, ["value_hash"], {"n": F.count(F.lit(1))}, {"n": F.sum("n")}).drop("n")
-    judged = attach_totals(salted, held.join(count_owners(candidates), "value_hash"), ["value_hash"])
+    judged = attach_totals(salted, totals_per_key(salted, ["value_hash"]).join(count_owners(candidates), "value_hash"), ["value_hash"])
     name = F.element_at(F.array(*[F.lit(k[0]) for k in KINDS]), F.col("rank") + 1)
     spans = (judged.where((F.col("rank") < len(BASE_KINDS)) | (F.col("owners") == 1))
              .groupBy("row_id").agg(F.array_sort(F.collect_list(F.struct(

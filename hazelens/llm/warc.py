@@ -172,8 +172,7 @@ def link_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     digests = materialize(pages.where(F.col("page_id").isNotNull()).where(F.octet_length(html) >= least_bytes)
                           .select("page_id", F.sha1(html.cast("binary")).alias("digest")), "payload-digests")
     salted = add_salt(digests, "page_id")
-    repeated = totals_per_key(salted, ["digest"], {"top": F.max("page_id"), "rows": F.count(F.lit(1))},
-                              {"top": F.max("top"), "rows": F.sum("rows")}).where("rows > 1")
+    repeated = totals_per_key(salted, ["digest"], top=F.max("page_id"), rows=F.count(F.lit(1))).where("rows > 1")
     # Written first, so that its real size decides how it is joined with the pages.
     revisits = materialize(attach_totals(salted, repeated, ["digest"]).where("page_id < top")
                            .select("page_id", F.col("top").alias("refers_to")).distinct(), "revisits")

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Callable
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from hazelens.schema import DECLARED_TYPES, PARTITION_COLUMNS, READING_COLUMNS
@@ -40,23 +42,35 @@ def profile_columns(df: DataFrame) -> DataFrame:
         F.col("p.non_null").cast("long").alias("non_null"), F.col("rows").cast("long").alias("rows"))
 
 
+def _as_number(column: str) -> Column:
+    """A column as a double; stamps in epoch seconds."""
+    if column == "ts":
+        return F.unix_micros(F.col(column).cast("timestamp")).cast("double") / F.lit(1_000_000.0)
+    return F.col(column).cast("double")
+
+
 def _long_values(df: DataFrame, columns: list[str]) -> DataFrame:
-    """Unpivot numeric and time columns to ``(column_name, value)``; stamps in epoch seconds."""
-    def as_number(c: str):
-        if c == "ts":
-            return F.unix_micros(F.col(c).cast("timestamp")).cast("double") / F.lit(1_000_000.0)
-        return F.col(c).cast("double")
-    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), as_number(c).alias("value"))
+    """Unpivot numeric and time columns to ``(column_name, value)``."""
+    pairs = F.explode(F.array(*[F.struct(F.lit(c).alias("column_name"), _as_number(c).alias("value"))
                                for c in columns]))
     return df.select(pairs.alias("kv")).select("kv.column_name", "kv.value")
 
 
-def _moments(long: DataFrame) -> DataFrame:
-    return (long.groupBy("column_name")
-            .agg(F.count("value").alias("count"), F.avg("value").alias("mean"),
-                 F.when(F.col("column_name") == "ts", F.lit(None))
-                  .otherwise(F.stddev_samp("value")).cast("double").alias("std"),
-                 F.min("value").alias("min"), F.max("value").alias("max")))
+def _per_column(df: DataFrame, columns: list[str], **statistics: Callable[[Column, str], Column]) -> DataFrame:
+    """One row per column with its statistics, all from a single aggregate over the rows."""
+    wide = df.agg(*[F.struct(F.lit(c).alias("column_name"), *[
+        build(_as_number(c), c).alias(name) for name, build in statistics.items()]).alias(f"_{i}")
+        for i, c in enumerate(columns)])
+    return wide.select(F.inline(F.array(*[F.col(f"_{i}") for i in range(len(columns))])))
+
+
+_MOMENTS = {
+    "count": lambda value, _: F.count(value),
+    "mean": lambda value, _: F.avg(value),
+    "std": lambda value, column: F.lit(None).cast("double") if column == "ts" else F.stddev_samp(value),
+    "min": lambda value, _: F.min(value),
+    "max": lambda value, _: F.max(value),
+}
 
 
 def describe_columns(deduped: DataFrame, columns: list[str] | None = None) -> DataFrame:
@@ -69,7 +83,7 @@ def describe_columns(deduped: DataFrame, columns: list[str] | None = None) -> Da
     """
     columns = columns or DESCRIBED_COLUMNS
     long = _long_values(deduped, columns).where(F.col("value").isNotNull())
-    moments = _moments(_long_values(deduped, columns))
+    moments = _per_column(deduped, columns, **_MOMENTS)
     hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
     by_value = Window.partitionBy("column_name").orderBy("value")
     running = (hist.withColumn("upto", F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
@@ -113,14 +127,10 @@ def approx_describe_columns(deduped: DataFrame, columns: list[str] | None = None
     rows by default); every other statistic is exact.
     """
     columns = columns or DESCRIBED_COLUMNS
-    long = _long_values(deduped, columns)
-    quant = (long.groupBy("column_name")
-             .agg(F.percentile_approx("value", [0.25, 0.5, 0.75], accuracy).alias("qs"))
-             .select("column_name", F.col("qs")[0].alias("p25"), F.col("qs")[1].alias("p50"),
-                     F.col("qs")[2].alias("p75")))
-    return (_moments(long).join(quant, "column_name", "left")
-            .select("column_name", F.col("count").cast("long").alias("count"), "mean", "std", "min",
-                    "p25", "p50", "p75", "max"))
+    quartiles = _per_column(deduped, columns, **_MOMENTS, quartiles=lambda value, _: F.percentile_approx(
+        value, [0.25, 0.5, 0.75], accuracy))
+    return quartiles.select("column_name", "count", "mean", "std", "min", *[
+        F.get("quartiles", F.lit(i)).alias(name) for i, name in enumerate(("p25", "p50", "p75"))], "max")
 
 
 # Preview order: stamp, station, name and reading first, then the other columns.

@@ -7,8 +7,9 @@ so far.  Words that many documents have are scored for a whole block of queries
 product, the others from their postings.  Document frequencies and the mean length are those of
 the whole corpus, so scores of different shards compare, and their best k merge to the exact result.
 
-Queries are searched in blocks too: a task loads one shard and a run of query blocks from files in the
-shared folder, so neither the index nor the queries must fit in one place.
+Queries are searched in blocks too: a task takes a few query blocks through a group of shards, all read from
+files in the shared folder, so neither the index nor the queries must fit in one place.  The best scores so far
+go along from shard to shard, so later shards are pruned more, and a task returns k hits a query at most.
 
 Defined results: words are runs of letters, digits and non-ASCII characters, A-Z as small letters; a word
 that a query repeats counts as often.  A query without words has no hits, nor does a document without words
@@ -36,7 +37,9 @@ SHARD_DOCS, SHARD_WORDS = 8192, 4_000_000
 BLOCK_DOCS = 128
 # So many of a shard's most frequent words are scored by matrix product.
 DENSE_TERMS = 1024
-QUERY_BLOCK, BLOCKS_PER_TASK = 256, 16
+QUERY_BLOCK, BLOCKS_PER_TASK, SHARDS_PER_TASK = 256, 4, 12
+# Sums in another order differ by less.
+SLACK = 1e-9
 
 
 def _save(uri: str, **arrays: np.ndarray) -> None:
@@ -151,42 +154,50 @@ class Shard:
             self.matrix[self.docs[at], k] = self.gain[at]
         self.highest = self.matrix.reshape(self.blocks, BLOCK_DOCS, -1).max(axis=1)
 
-    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, k: int):
-        """The k best (query, id, score) of each query."""
-        asked, query = np.unique(query, return_inverse=True)
+    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, best: np.ndarray) -> list[tuple]:
+        """Documents that may be among the best: (query, id, score).
+
+        ``query`` numbers the queries from 0; ``best`` holds each one's k best scores so far, and is updated.
+        """
+        n = len(best)
         place = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
         known = self.terms[place] == term
         query, place, weight = query[known], place[known], weight[known]
         column = self.column[place]
-        common = np.zeros((len(self.dense), len(asked)))
+        common = np.zeros((len(self.dense), n))
         common[column[column >= 0], query[column >= 0]] = weight[column >= 0]
         rare = column < 0
         begin, size = self.begins[place[rare]], np.diff(self.begins)[place[rare]]
         posting = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
         rest = np.bincount(np.repeat(query[rare], size) * self.size + self.docs[posting],
-                           np.repeat(weight[rare], size) * self.gain[posting], len(asked) * self.size)
-        rest = rest.reshape(len(asked), self.blocks, BLOCK_DOCS)
-        bound = (self.highest @ common).T + rest.max(axis=2) + 1e-9
-        best, least, hits = np.zeros((len(asked), k)), np.zeros(len(asked)), []
+                           np.repeat(weight[rare], size) * self.gain[posting], n * self.size)
+        rest = rest.reshape(n, self.blocks, BLOCK_DOCS)
+        bound = (self.highest @ common).T + rest.max(axis=2) + SLACK
+        least, hits = best.min(axis=1), []
         for b in np.argsort(-bound.sum(axis=0)).tolist():
-            open_ = np.flatnonzero(bound[:, b] > np.maximum(least, 1e-9))
+            open_ = np.flatnonzero(bound[:, b] > np.maximum(least, 2 * SLACK))
             if not len(open_):
                 continue
             rows = slice(b * BLOCK_DOCS, (b + 1) * BLOCK_DOCS)
             score = (self.matrix[rows] @ common[:, open_]).T + rest[open_, b]
-            best[open_] = np.partition(np.concatenate([best[open_], score], axis=1), -k, axis=1)[:, -k:]
+            best[open_] = np.partition(np.concatenate([best[open_], score], axis=1), -best.shape[1], axis=1)[
+                :, -best.shape[1]:]
             least[open_] = best[open_].min(axis=1)
-            q, d = np.nonzero((score >= least[open_, None] - 1e-9) & (score > 0))
-            hits.append((open_[q], d + rows.start, score[q, d]))
-        if not hits:
-            return asked[:0], self.ids[:0], best[0, :0] if len(best) else np.zeros(0)
-        q, d, score = (np.concatenate(x) for x in zip(*hits))
-        good = score >= least[q] - 1e-9
-        q, d, score = q[good], self.ids[d[good]], np.round(score[good], 6)
-        order = np.lexsort((d, -score, q))
-        q, d, score = q[order], d[order], score[order]
-        rank = np.arange(len(q)) - np.searchsorted(q, q)
-        return asked[q[rank < k]], d[rank < k], score[rank < k]
+            q, d = np.nonzero((score >= least[open_, None] - SLACK) & (score > 0))
+            hits.append((open_[q], self.ids[d + rows.start], score[q, d]))
+        return hits
+
+
+def _best_hits(asked: np.ndarray, hits: list[tuple], best: np.ndarray) -> pa.RecordBatch:
+    """The k best of the hits, equal scores in order of id."""
+    q, doc, score = (np.concatenate(x) for x in zip(*hits))
+    good = score >= best.min(axis=1)[q] - SLACK
+    q, doc, score = q[good], doc[good], np.round(score[good], 6)
+    order = np.lexsort((doc, -score, q))
+    q, doc, score = q[order], doc[order], score[order]
+    top = np.arange(len(q)) - np.searchsorted(q, q) < best.shape[1]
+    return pa.record_batch([pa.array(asked[q[top]]), pa.array(doc[top]), pa.array(score[top])],
+                           ["query_id", "doc_id", "score"])
 
 
 def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
@@ -200,18 +211,28 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
 
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            for path, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
-                shard = Shard(_load(path), mean_length)
+            for paths, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
+                asked = []
                 for block in range(run * BLOCKS_PER_TASK, min(blocks, (run + 1) * BLOCKS_PER_TASK)):
                     uri = f"{folder}/queries-{block:06d}.npz"
                     store, place = locate(uri)
                     if store.get_file_info(place).is_file:  # a block may have got no query
-                        query, doc, score = shard.search(**_load(uri), k=k)
-                        yield pa.record_batch([pa.array(query), pa.array(doc), pa.array(score)],
-                                              ["query_id", "doc_id", "score"])
-
-    work = shards.where("words > 0").select("path", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
-    found = work.repartition(max(1, n_shards * runs)).mapInArrow(search, "query_id long, doc_id long, score double")
+                        parts = _load(uri)
+                        ids, number = np.unique(parts["query"], return_inverse=True)
+                        asked.append((ids, number, parts["term"], parts["weight"], np.zeros((len(ids), k)), []))
+                for path in paths:
+                    shard = Shard(_load(path), mean_length)
+                    for _, number, term, weight, best, hits in asked:
+                        hits += shard.search(number, term, weight, best)
+                for ids, _, _, _, best, hits in asked:
+                    if hits:
+                        yield _best_hits(ids, hits, best)
+
+    groups = -(-n_shards // SHARDS_PER_TASK)
+    numbered = shards.where("words > 0").groupBy(F.pmod(F.xxhash64("path"), F.lit(max(1, groups))).alias("group")).agg(
+        F.sort_array(F.collect_list("path")).alias("paths"))
+    work = numbered.select("paths", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))
+    found = work.repartition(max(1, groups * runs)).mapInArrow(search, "query_id long, doc_id long, score double")
     best = Window.partitionBy("query_id").orderBy(F.desc("score"), "doc_id")
     return found.withColumn("rank", F.row_number().over(best)).where(F.col("rank") <= k).select(
         "query_id", "rank", "doc_id", "score")

@@ -18,6 +18,7 @@ other than the id and the text are not read.  An empty table gives no pieces.
 from __future__ import annotations
 
 import os
+from array import array
 from collections import deque
 from collections.abc import Iterator
 from functools import lru_cache
@@ -34,6 +35,10 @@ TOKENIZER = "word_bpe_49k.json"
 SENTENCE_ENDS = [".", "!", "?", "...", '."', ".)", "!!", "!\"", "?\""]
 SENTENCE_PENALTY, OTHER_PENALTY = 4, 24
 OTHER_EVERY = 64
+# The vocabulary has small letters only, so texts are lowered first, and fewer words are distinct.  Not
+# so with combining marks (U+0300-U+037F), which join some small letters only, or special tokens.
+KEEP_CASE = (b"\xcc", b"\xcd", b"<|")
+MARKS = b".,;:!?*$%&#+=_-)]\""
 BLOCK_TOKENS = 1 << 20
 CACHED_WORDS = 1_000_000
 
@@ -51,22 +56,38 @@ class WordEncoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         from tokenizers import Tokenizer
         self.tokenizer = Tokenizer.from_str(spec)
+        self.letters = Tokenizer(self.tokenizer.model)  # all that a word of small letters a-z needs
         self.known: dict[bytes, bytes] = {}
         ends = [e.ids for e in self.tokenizer.encode_batch(SENTENCE_ENDS, add_special_tokens=False)]
         self.sentence_ends = np.array(sorted({i[0] for i in ends if len(i) == 1}), np.uint32)
 
     def encode(self, text: bytes) -> bytes:
         """Ids as little-endian unsigned 32-bit numbers."""
+        if not any(x in text for x in KEEP_CASE):
+            text = text.lower()
         words, known = text.split(), self.known
-        try:
-            return b"".join(map(known.__getitem__, words))
-        except KeyError:
+        parts = list(map(known.get, words))
+        if None in parts:
             if len(known) > CACHED_WORDS:
                 known.clear()
-            new = list({w for w in words if w not in known})
-            found = self.tokenizer.encode_batch_fast([w.decode() for w in new], add_special_tokens=False)
-            known.update((w, np.array(e.ids, "<u4").tobytes()) for w, e in zip(new, found))
-            return b"".join(map(known.__getitem__, words))
+            self._learn({w for w, ids in zip(words, parts) if ids is None})
+            parts = [known[w] if ids is None else ids for w, ids in zip(words, parts)]
+        return b"".join(parts)
+
+    def _learn(self, words: set[bytes]) -> None:
+        """Encode new words; marks after a letter are tokens of their own, so both parts are shared."""
+        known, parts = self.known, {}
+        for word in words:
+            stem = word.rstrip(MARKS)
+            if len(stem) < len(word) and stem[-1:].isalpha():
+                parts[word] = stem, word[len(stem):]
+        new = [w for w in {p for w in words for p in parts.get(w, (w,))} if w not in known]
+        plain = [w for w in new if w.isalpha() and w.islower()]
+        other = [w for w in new if not (w.isalpha() and w.islower())]
+        for tokenizer, some in ((self.letters, plain), (self.tokenizer, other)):
+            found = tokenizer.encode_batch_fast([w.decode() for w in some], add_special_tokens=False)
+            known.update((w, array("I", e.ids).tobytes()) for w, e in zip(some, found))
+        known.update((w, known[stem] + known[marks]) for w, (stem, marks) in parts.items())
 
 
 @lru_cache(maxsize=1)

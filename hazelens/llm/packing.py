@@ -40,7 +40,7 @@ OTHER_EVERY = 64
 KEEP_CASE = (b"\xcc", b"\xcd", b"<|")
 MARKS = b".,;:!?*$%&#+=_-)]\""
 BLOCK_TOKENS = 1 << 20
-CACHED_WORDS = 1_000_000
+CACHED_WORDS = 500_000
 
 PIECES = ("doc_id long, start long, length long, ids binary, doc_tokens long, "
           "sequence_id long, offset long")

@@ -5,6 +5,10 @@ corpus, its first occurrence (by document id, then position) stays, and the line
 ones are covered; overlapping windows merge by covering the same lines.  Covered lines are removed.
 
 Web text often holds a whole paragraph without a line break, so a line also ends after a sentence.
+Sentences can be long, and a repeated passage can begin and end within one.  So a line ends within
+sentences too: after a comma, or a word ending in "d", that follows a stretch without such a place.
+Only the 20 characters before decide, so equal passages have equal lines whatever surrounds them, and
+nearly every passage of 50 words holds three whole lines.
 White space at a line's end is not compared, but stays with the lines that stay.
 
 Defined results: a null text stays null and has no lines.  A text of fewer than three lines has no
@@ -16,34 +20,31 @@ ends of lines inside the operator, so texts may not hold it.
 
 from __future__ import annotations
 
-from functools import reduce
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
 
 WINDOW = 3
-LINE_ENDS = ["\n", ". ", "! ", "? "]
+LINE_ENDS = r"\n|[.!?] |, (?<=[^,.!?\n]{20}, )|d (?<=[^,.!?\nd]{20}d )"
 MARK = "\uffff"
 
 
 def split_lines(text: Column) -> Column:
     """The text's lines, each with its end."""
-    marked = reduce(lambda t, end: F.replace(t, F.lit(end), F.lit(end + MARK)), LINE_ENDS, text)
-    return F.split(marked, MARK)
+    return F.split(F.regexp_replace(text, LINE_ENDS, f"$0{MARK}"), MARK)
 
 
 def repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """(doc_id, covered): the lines of each document, counted from 0, that an earlier text holds."""
-    hashed = docs.select("doc_id", F.transform(
-        split_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\r\n")))).alias("lines"))
+    hashed = materialize(docs.select("doc_id", F.transform(
+        split_lines(F.col("text")), lambda x: F.xxhash64(F.rtrim(x, F.lit(" \t\r\n")))).alias("lines")), "line-hashes")
     starts = F.when(F.size("lines") >= width, F.sequence(F.lit(0), F.size("lines") - width))
     windows = hashed.select("doc_id", "lines", F.explode(starts).alias("line"))
     # Hashes of 64 and 32 bits, so that different windows never meet by chance.
     run = [F.get("lines", F.col("line") + k) for k in range(width)]
-    salted = add_salt(materialize(windows.select(
-        "doc_id", "line", F.xxhash64(*run).alias("h"), F.hash(*run).alias("g")), "line-windows"), "doc_id", "line")
+    salted = add_salt(windows.select(
+        "doc_id", "line", F.xxhash64(*run).alias("h"), F.hash(*run).alias("g")), "doc_id", "line")
     repeated = totals_per_key(salted, ["h", "g"], first_doc=F.min("doc_id"), n=F.count(F.lit(1))).where("n > 1")
     found = materialize(attach_totals(salted, repeated, ["h", "g"]).select("doc_id", "line", "h", "g", "first_doc"),
                         "repeated-windows")

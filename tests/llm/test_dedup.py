@@ -96,6 +96,17 @@ def test_repeated_windows_are_removed_but_for_the_first(spark):
                    5: (texts[5], 0), 6: (texts[6], 0)}
 
 
+def test_passages_within_long_sentences_are_removed(spark):
+    passage = ("along the river that turned north behind the mill, where the miller and his three sons had lived since "
+               "the flood, people used to gather in the evening to hear what the boatmen had brought from the coast, "
+               "which was mostly salt and gossip, though once a year they carried letters for the whole valley")
+    texts = [f"It is said that {passage} and for the towns beyond.", f"My aunt wrote how {passage} or so she thought."]
+    first, second = line_windows.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert len(passage.split()) > 50 and (first.text, first.removed_lines) == (texts[0], 0)
+    assert second.text.startswith("My aunt wrote how ") and second.text.endswith(" or so she thought.")
+    assert len(second.text.split()) < len(texts[1].split()) - 30
+
+
 def test_windows_of_repeated_rows_and_empty_tables(spark):
     text = "a\nb\nc\nd"
     rows = line_windows.remove_repeated_lines(documents(spark, [(1, text), (1, text), (2, text), (None, text)])).collect()

@@ -59,8 +59,11 @@ def ingest_batch(docs: DataFrame, index: str, buckets: int = 64, id_col: str = "
 def drop_copies(docs: DataFrame) -> DataFrame:
     """The documents without exact copies, columns unchanged; rows repeated under one id collapse."""
     found = materialize(deduplicate(docs), "exact-copies")
-    gone = found.where("NOT kept AND doc_id IS NOT NULL").select("doc_id").distinct()
-    left = docs.join(gone, "doc_id", "left_anti")
+    # An id may be reused for another text, which stays.
+    gone = found.where("NOT kept AND doc_id IS NOT NULL").select(
+        F.col("doc_id").alias("_gone_id"), F.col("text_sha256").alias("_gone_digest")).distinct()
+    digest = F.sha2(F.coalesce("text", F.lit("")), 256)
+    left = docs.join(gone, (F.col("doc_id") == F.col("_gone_id")) & (digest == F.col("_gone_digest")), "left_anti")
     # Texts are compared again only where an id is repeated at all.
     repeated = found.where("kept").groupBy("text_sha256").count().where("count > 1")
     return left if repeated.isEmpty() else left.dropDuplicates(["doc_id", "text"])

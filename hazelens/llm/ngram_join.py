@@ -277,9 +277,19 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:
-    """The documents without near copies, columns unchanged: of each group the smallest id stays."""
-    gone = near_duplicate_groups(docs).where("component_id != doc_id").select("doc_id").distinct()
-    return docs.join(gone, "doc_id", "left_anti")
+    """The documents without near copies, columns unchanged: of each group the smallest id stays.
+
+    An id may be reused for different texts, so texts are grouped by a key of id and text.
+    """
+    key = F.xxhash64("doc_id", "text")
+    named = docs.where("doc_id IS NOT NULL")
+    keys = named.select(key.alias("key"), F.col("doc_id").alias("id")).distinct()
+    groups = near_duplicate_groups(named.select(key.alias("doc_id"), "text")).select(
+        F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
+    salted = add_salt(materialize(groups.join(keys, "key"), "near-copies"), "key")
+    first = totals_per_key(salted, ["group"], first=F.min("id"), n=F.count(F.lit(1))).where("n > 1")
+    gone = attach_totals(salted, first, ["group"]).where("id != first").select(F.col("key").alias("_gone"))
+    return docs.join(gone, (key == F.col("_gone")) & F.col("doc_id").isNotNull(), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

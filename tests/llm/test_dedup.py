@@ -86,6 +86,14 @@ def test_exact_copies_of_odd_rows(spark):
     assert exact_dedup.drop_copies(documents(spark, [])).count() == 0
 
 
+def test_other_texts_under_a_reused_id_stay(spark):
+    exact = exact_dedup.drop_copies(documents(spark, [(1, "a"), (5, "a"), (1, "b")]))
+    assert sorted((r.doc_id, r.text) for r in exact.collect()) == [(1, "b"), (5, "a")]
+    long, other = words(*range(60)), words(*range(100, 160))
+    near = ngram_join.drop_near_copies(documents(spark, [(1, long), (5, long + " end"), (5, other), (7, other + " end")]))
+    assert sorted((r.doc_id, r.text) for r in near.collect()) == [(1, long), (5, other)]
+
+
 def test_repeated_windows_are_removed_but_for_the_first(spark):
     passage = "First part. Second part! Third part?"
     texts = [f"Intro one. {passage} Own end.", f"Other. {passage}\nTail.", "a\nb\nc\na\nb\nc\nd", None, "",

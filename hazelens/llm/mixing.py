@@ -8,9 +8,9 @@ emitted once for each tooth that hits it.  Sampling in order of size keeps the
 words taken close to the target even where few documents hold many words.
 
 Defined results: a null or blank text has size 0; a null source is a source of its
-own, last in the order.  Rows that repeat an id with equal size and source share
-one decision.  An empty corpus gives an empty mix.  The seed fixes the offsets, so
-reruns agree.
+own, last in the order.  Each row is a document of its own, also without an id or
+under a repeated one.  An empty corpus gives an empty mix.  The seed fixes the
+offsets, so reruns agree.
 """
 
 from __future__ import annotations
@@ -53,14 +53,25 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
         seed: int = 17) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies)."""
+    return _mix_rows(_number(docs), weights, share, most, seed).drop("_row")
+
+
+def _number(docs: DataFrame) -> DataFrame:
+    """Add ``_row``, which holds only once it is written."""
+    return docs.withColumn("_row", F.monotonically_increasing_id())
+
+
+def _mix_rows(numbered: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
+              seed: int = 17) -> DataFrame:
+    """The mix with each document's ``_row``."""
     words = F.size(F.regexp_extract_all("text", F.lit(WORD), F.lit(0)))
-    sizes = materialize(docs.select(
-        "doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("size")),
+    sizes = materialize(numbered.select(
+        "_row", "doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("size")),
         "document-sizes")
-    # Documents are laid out by band of size (an eighth of a doubling), then salt, then size and id.
+    # Documents are laid out by band of size (an eighth of a doubling), then salt, then size, id and row.
     # Whole bands and salts are summed first, so that no task orders all documents of a source.
     band = F.floor(F.log2(F.col("size") + 1) * 8).cast("int")
-    laid = add_salt(sizes.distinct().withColumn("band", band), "doc_id", salts=32)
+    laid = add_salt(sizes.withColumn("band", band), F.coalesce("doc_id", "_row"), salts=32)
     cell = ["source", "band", "_salt"]
     before = Window.partitionBy("source").orderBy("band", "_salt").rowsBetween(
         Window.unboundedPreceding, -1)
@@ -70,12 +81,12 @@ def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.
         "step", F.when(F.col("source_size") == 0, 0).otherwise(
             F.round(F.col("target") / F.col("source_size") * UNIT)).cast("long"))
     placed = _join_nulls_equal(cells, targets, ["source"])
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id"))
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id", "_row"))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(UNIT))
     teeth = F.floor((offset + F.col("rank") * F.col("step")) / UNIT)
     teeth_before = F.floor((offset + (F.col("rank") - 1) * F.col("step")) / UNIT)
     return _join_nulls_equal(laid, placed, cell).withColumn("rank", rank).select(
-        "doc_id", "source", "size", "source_size", "target", (teeth - teeth_before).alias("copies"))
+        "_row", "doc_id", "source", "size", "source_size", "target", (teeth - teeth_before).alias("copies"))
 
 
 def _join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: str = "inner") -> DataFrame:
@@ -86,8 +97,9 @@ def _join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: s
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, columns unchanged."""
-    copies = mix(docs, **options).where("copies > 0").select("doc_id", F.col("copies").alias("_copies"))
-    chosen = _join_nulls_equal(docs, copies.dropDuplicates(["doc_id"]), ["doc_id"])
+    numbered = materialize(_number(docs), "numbered-documents")
+    copies = _mix_rows(numbered, **options).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
+    chosen = numbered.join(copies, "_row")
     return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
 
 

@@ -33,6 +33,14 @@ def test_mix_comes_near_its_targets_and_repeats(spark):
     assert mixing.apply_mix(documents(spark, [])).count() == 0
 
 
+def test_mix_decides_for_each_row_without_an_id(spark):
+    docs = documents(spark, [(None, f"{words(*range(9))} end{k}") for k in range(40)])
+    copies = [r.copies for r in mixing.mix(docs).collect()]
+    assert len(copies) == 40 and set(copies) == {1, 2} and abs(sum(copies) - 60) <= 1
+    mixed = [r.text for r in mixing.apply_mix(docs).collect()]
+    assert len(mixed) == sum(copies) and len(set(mixed)) == 40
+
+
 def test_packing_gives_every_id_once(spark):
     from tokenizers import Tokenizer
     tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], packing.TOKENIZER))

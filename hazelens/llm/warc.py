@@ -175,8 +175,11 @@ def link_revisits(pages: DataFrame, least_bytes: int = 0) -> DataFrame:
     repeated = totals_per_key(salted, ["digest"], top=F.max("page_id"), rows=F.count(F.lit(1))).where("rows > 1")
     # Written first, so that its real size decides how it is joined with the pages.
     revisits = materialize(attach_totals(salted, repeated, ["digest"]).where("page_id < top")
-                           .select("page_id", F.col("top").alias("refers_to")).distinct(), "revisits")
-    return pages.join(revisits, "page_id", "left")
+                           .select(F.col("page_id").alias("_page_id"), F.col("digest").alias("_digest"),
+                                   F.col("top").alias("refers_to")).distinct(), "revisits")
+    # An id may be reused for another payload, which is stored in full.
+    same = (F.col("page_id") == F.col("_page_id")) & (F.sha1(html.cast("binary")) == F.col("_digest"))
+    return pages.join(revisits, same, "left").drop("_page_id", "_digest")
 
 
 def archived_pages(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -139,6 +139,13 @@ def test_archives_return_every_page(spark, tmp_path):
     assert warc.read_archives(warc.normalize_archives(warc.write_archives(empty, str(tmp_path / "none")))).count() == 0
 
 
+def test_other_payloads_under_a_reused_id_are_no_revisits(spark):
+    pages = spark.createDataFrame([(1, "a", "old"), (1, "a", "new"), (2, "b", "old")],
+                                  "page_id long, url string, html string")
+    got = {(r.page_id, r.html): r.refers_to for r in warc.link_revisits(pages).collect()}
+    assert got == {(1, "old"): 2, (1, "new"): None, (2, "old"): None}
+
+
 @pytest.mark.parametrize("shard_docs", [7, 8192])
 def test_search_equals_brute_force(spark, monkeypatch, shard_docs):
     import math

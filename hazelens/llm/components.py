@@ -1,4 +1,4 @@
-"""Connected components by alternating star operations, each a grouped minimum and a join."""
+"""Connected components by alternating star operations, and the ends of chains by doubling."""
 
 from __future__ import annotations
 
@@ -18,19 +18,16 @@ def _with_least(edges: DataFrame) -> DataFrame:
 def connected_components(links: DataFrame) -> DataFrame:
     """(id, component) for every id in ``links`` (a, b), the component being its smallest id.
 
-    Each round links all larger neighbours of a node to its least one, then all smaller
-    ones, until nothing changes; the number of rounds grows with the logarithm of the longest
-    chain.  Links of a node with itself and repeated links are harmless.
+    Each round links all larger neighbours of a node to its least one, then all smaller ones, until
+    every node but the least of its component has one link, to that one.  The number of rounds grows with the
+    logarithm of the longest chain.  Links of a node with itself and repeated links are harmless.
     """
     edges = materialize(links.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b"))
                         .where("a > b").distinct(), "links")
-    seen = None
     while True:
-        state = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b") % (1 << 31))).first()
-        if state == seen or not state[0]:
-            return (edges.select(F.col("a").alias("id"), F.col("b").alias("component"))
-                    .unionByName(edges.select(F.col("b").alias("id"), F.col("b").alias("component")).distinct()))
-        seen = state
+        tops = edges.select("b").distinct()
+        if edges.select("a").unionAll(tops).groupBy("a").count().where("count > 1").isEmpty():
+            return edges.toDF("id", "component").unionByName(tops.select(F.col("b").alias("id"), F.col("b").alias("component")))
         both = edges.unionByName(edges.select(F.col("b").alias("a"), F.col("a").alias("b")))
         large = (_with_least(both).where("b > a")
                  .select(F.col("b").alias("a"), F.least("a", "least").alias("b")).distinct())
@@ -38,3 +35,17 @@ def connected_components(links: DataFrame) -> DataFrame:
         edges = materialize(small.select("a", F.col("least").alias("b"))
                             .unionByName(small.where("b > least").select(F.col("b").alias("a"), F.col("least").alias("b")))
                             .distinct(), "links")
+
+
+def follow_chains(steps: DataFrame) -> DataFrame:
+    """(id, end): the end of each id's chain, from (id, next); chains may not form rings.
+
+    Each round doubles the steps taken.
+    """
+    chain = steps.select("id", F.col("next").alias("end"))
+    while True:
+        ahead = materialize(chain.join(chain.select(F.col("id").alias("end"), F.col("end").alias("further")), "end", "left"),
+                            "chains")
+        chain = ahead.select("id", F.coalesce("further", "end").alias("end"))
+        if ahead.where("further IS NOT NULL").isEmpty():
+            return chain

@@ -24,7 +24,7 @@ import zstandard
 from pyspark.sql import DataFrame, SparkSession
 
 from hazelens.llm.common import table
-from hazelens.llm.shingles import SPACE, slices, whole_windows, window_hashes, word_hashes
+from hazelens.llm.shingles import PIECE, SPACE, slices, whole_windows, window_hashes, word_hashes
 
 MIN_WORDS = 50
 MAX_REPEATED_PERCENT = 50
@@ -54,22 +54,26 @@ def repeated_lines(text: bytes) -> int:
     return n - len(seen)
 
 
-def repeated_words(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+def repeated_words(texts: pa.Array) -> tuple[list[int], list[int]]:
     """Of each text, its words and those in three-word windows that it holds more than once."""
     words, at = word_hashes(texts, fold=False)
-    n_words = np.diff(at)
-    place = np.flatnonzero(whole_windows(at, WINDOW) & np.repeat(n_words >= WINDOW, n_words))
-    windows = window_hashes(words, at, WINDOW)[place]
-    owner = np.repeat(np.arange(len(texts)), n_words)
-    # Texts are told apart by a number of their own in the hash.
-    windows ^= owner[place].astype(np.uint64) * np.uint64(0xD6E8FEB86659FD93)
-    order = np.argsort(windows)
-    same = windows[order[1:]] == windows[order[:-1]]
-    again = np.concatenate([place[order[1:][same]], place[order[:-1][same]]])
-    covered = np.zeros(len(words), bool)
-    for k in range(WINDOW):
-        covered[again + k] = True
-    return n_words, np.bincount(owner[covered], minlength=len(texts))
+    whole = whole_windows(at, WINDOW)
+    windows = window_hashes(words, at, WINDOW)
+    spans = list(zip(at[:-1].tolist(), at[1:].tolist()))
+    for k, (a, b) in enumerate(spans):
+        windows[a:b] ^= np.uint64(k * 0xD6E8FEB86659FD93 % (1 << 64))  # tells texts apart
+        whole[a:b] &= b - a >= WINDOW
+    windows = windows[whole]
+    ranked = np.sort(windows)
+    twice = np.append(np.unique(ranked[1:][ranked[1:] == ranked[:-1]]), np.uint64(0))
+    del ranked, words
+    again = np.concatenate([np.zeros(0, bool), *[
+        twice[np.searchsorted(twice[:-1], part)] == part for part in np.array_split(windows, len(windows) // PIECE + 1)]])
+    whole[whole] = again  # now the windows found more than once
+    covered = whole.copy()
+    for k in range(1, WINDOW):
+        covered[k:] |= whole[:-k]
+    return [b - a for a, b in spans], [int(np.count_nonzero(covered[a:b])) for a, b in spans]
 
 
 def _inside(size: int, characters: int, packed: int) -> bool:
@@ -103,7 +107,7 @@ def _judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             rows = []
             for doc_id, text, n_words, n_repeat in zip(
                     batch.column(0)[a:b].to_pylist(), texts[a:b].to_pylist(),
-                    *[x.tolist() for x in repeated_words(texts[a:b])]):
+                    *repeated_words(texts[a:b])):
                 failed = n_words < MIN_WORDS or 100 * n_repeat > MAX_REPEATED_PERCENT * n_words
                 ratio, share, passes = (None, None, False) if failed else compression_verdict(text, compressor)
                 rows.append((doc_id, n_words, len(text.translate(None, SPACE + _CONTINUED)),

@@ -10,20 +10,25 @@ linked sets share an n-gram among the first fifth of each.
    passage that everybody quotes costs one entry per slice.  Documents with too many unique
    n-grams to be linked at all end here.
 2. Equal sets are one node, so copies are never paired with each other.
-3. Stars.  Each document is compared with one hub, the document sharing most of its prefix
-   n-grams' fullest sets; this joins most of a large group without pairing its members.
-4. Rest.  Only documents in different groups that still share a prefix n-gram are paired, and only
+3. Stars.  Each node is compared with one hub, which shares most of its prefix n-grams; this
+   joins most of a large group without pairing its members.
+4. Rest.  Only nodes of different stars that still share a prefix n-gram are paired, and only
    where length and position allow a link; a suffix filter discards most pairs left, and each other
-   pair is verified once.
+   pair is verified once.  Components are sought among whole stars, of which few are left to link.
+
+Slices and buckets both grow with the square root of the corpus, so the number of messages between them
+grows in line with it.
 
 Defined results: a null or blank text has an empty set and is linked with nothing.  A text of fewer
 than five words has its whole sequence as its only n-gram.  Letters A-Z count as small letters.
-Repeated rows are copies.  An empty table gives an empty result.
+Repeated rows are copies; different texts under one id are told apart.  An empty table gives an empty result.
 """
 
 from __future__ import annotations
 
 import hashlib
+import itertools
+import math
 from collections.abc import Iterator
 
 import numpy as np
@@ -33,12 +38,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
-from hazelens.llm.components import connected_components
+from hazelens.llm.components import connected_components, follow_chains
 from hazelens.llm.shingles import shingle_sets, slices
 
 PERCENT = 80
-# Text whose n-grams one bucket counts; the number of buckets follows the size of the corpus.
-BUCKET_BYTES = 16 << 20
+# Text behind one slice and one bucket, which both follow the size of the corpus between these bounds.
+SLICE_RANGE = (2 << 20, 64 << 20)
+LEAST_BUCKETS = 64
+# Text behind one message at least, while slices and buckets may still grow.
+MESSAGE_BYTES = 700
 SUFFIX_BINS = 32
 
 MESSAGES = pa.schema([
@@ -59,32 +67,35 @@ def _message(**parts) -> dict:
     return {name: parts.get(name) for name in MESSAGES.names}
 
 
-def _slice_messages(number: int, doc_ids: pa.Array, texts: pa.Array, buckets: int) -> list[dict]:
+def _slice_messages(number: int, doc_ids: pa.Array, texts: pa.Array, buckets: int) -> Iterator[dict]:
     """What one slice sends: its n-grams to the buckets, and to itself what the answers need."""
     grams, at = shingle_sets(texts)
     sizes = np.diff(at)
-    digests = [hashlib.blake2b(grams[a:b].tobytes(), digest_size=16).digest() if b > a else bytes(16)
+    digests = [hashlib.blake2b(grams[a:b], digest_size=16).digest() if b > a else bytes(16)
                for a, b in zip(at[:-1].tolist(), at[1:].tolist())]
     first = {d: k for k, d in reversed(list(enumerate(digests)))}
     speaks = np.zeros(len(sizes), bool)  # one row of each set of copies
     speaks[list(first.values())] = True
-    row = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
-    grams, row = grams[speaks[row]], row[speaks[row]]
-    order = np.argsort(grams)
-    grams, row = grams[order], row[order]
-    begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, int)
-    count = np.diff(np.append(begins, len(grams)))
-    repeated = np.repeat(count > 1, count)
-    sent, refs = grams[begins], np.where(count > 1, -np.minimum(count, 1 << 14), row[begins]).astype(np.int16)
-    out = [_message(address=buckets + number, slice=number, grams=grams[repeated].tobytes(),
-                    refs=row[repeated].tobytes(), doc_ids=doc_ids.to_pylist(),
-                    sizes=np.where(speaks, sizes, -sizes).astype(np.int32).tobytes(), digests=b"".join(digests))]
+    home = {"address": buckets + number, "slice": number, "doc_ids": doc_ids.to_pylist(),
+            "sizes": np.where(speaks, sizes, -sizes).astype(np.int32).tobytes(), "digests": b"".join(digests)}
+    if len(sizes) == 1:  # such as a very long text: its n-grams are distinct and in order
+        sent, refs = grams, np.zeros(len(grams), np.int16)
+        yield _message(**home, grams=b"", refs=b"")
+    else:
+        row = np.repeat(np.arange(len(sizes), dtype=np.int16), sizes)
+        grams, row = grams[speaks[row]], row[speaks[row]]
+        order = np.argsort(grams)
+        grams, row = grams[order], row[order]
+        begins = np.flatnonzero(np.concatenate([[True], grams[1:] != grams[:-1]])) if len(grams) else np.zeros(0, int)
+        count = np.diff(np.append(begins, len(grams)))
+        repeated = np.repeat(count > 1, count)
+        sent, refs = grams[begins], np.where(count > 1, -np.minimum(count, 1 << 14), row[begins]).astype(np.int16)
+        yield _message(**home, grams=grams[repeated].tobytes(), refs=row[repeated].tobytes())
     # Buckets are ranges of hashes.
     edges = np.searchsorted(sent, np.array([k * ((1 << 64) // buckets) for k in range(1, buckets)], np.uint64))
     for b, (i, j) in enumerate(zip([0, *edges.tolist()], [*edges.tolist(), len(sent)])):
         if j > i:
-            out.append(_message(address=b, slice=number, grams=sent[i:j].tobytes(), refs=refs[i:j].tobytes()))
-    return out
+            yield _message(address=b, slice=number, grams=sent[i:j].tobytes(), refs=refs[i:j].tobytes())
 
 
 def _joined(column: pa.ChunkedArray, kind) -> np.ndarray:
@@ -141,16 +152,18 @@ def _finish_slice(messages: pa.Table) -> pa.Table:
 def index_documents(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, digest, shared) of every document, as described at ``_finish_slice``."""
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary"))
-    volume = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    buckets = max(8, volume // BUCKET_BYTES)
+    volume = int(texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0)
+    slice_bytes = min(max(math.isqrt(MESSAGE_BYTES * volume), SLICE_RANGE[0]), SLICE_RANGE[1])
+    buckets = max(LEAST_BUCKETS, volume // slice_bytes)
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         number = TaskContext.get().partitionId() << 32
         for batch in batches:
             text = batch.column(1).fill_null(b"")
-            for a, b in slices(text):
-                yield pa.RecordBatch.from_pylist(
-                    _slice_messages(number, batch.column(0)[a:b], text[a:b], buckets), MESSAGES)
+            for a, b in slices(text, slice_bytes):
+                messages = _slice_messages(number, batch.column(0)[a:b], text[a:b], buckets)
+                while some := list(itertools.islice(messages, 64)):
+                    yield pa.RecordBatch.from_pylist(some, MESSAGES)
                 number += 1
 
     answers = texts.mapInArrow(send, MESSAGE_SQL).groupBy("address").applyInArrow(_count_bucket, MESSAGE_SQL)
@@ -180,25 +193,41 @@ def _compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select([0, 1]).filter(pa.array(ok, pa.bool_()))
 
 
-def verify(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
-    """The pairs (a, b) that are linked; each side's set is sent once per salt that a hub needs."""
-    for side, other in (("b", "a"), ("a", "b")):
-        salted = add_salt(pairs, other)
-        sets = nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
-                            F.col("shared").alias(f"shared_{side}"))
-        pairs = attach_totals(salted, totals_per_key(salted, [side]).join(sets, side), [side])
+def _sets(nodes: DataFrame, side: str) -> DataFrame:
+    return nodes.select(F.col("node").alias(side), F.col("size").alias(f"size_{side}"),
+                        F.col("shared").alias(f"shared_{side}"))
+
+
+def verify(pairs: DataFrame, nodes: DataFrame, hot_sides: tuple[str, ...] = ("b", "a")) -> DataFrame:
+    """The pairs (a, b) that are linked; a node of many pairs on a hot side has its set sent once per salt."""
+    for side in ("b", "a"):
+        if side in hot_sides:
+            salted = add_salt(pairs, "a" if side == "b" else "b")
+            pairs = attach_totals(salted, totals_per_key(salted, [side]).join(_sets(nodes, side), side), [side])
+        else:
+            pairs = pairs.join(_sets(nodes, side), side)
     return materialize(pairs.select("a", "b", "size_a", "size_b", "shared_a", "shared_b")
                        .mapInArrow(_compare, "a long, b long"), "near-duplicate-links")
 
 
 def link_stars(prefixes: DataFrame, nodes: DataFrame) -> DataFrame:
-    """Links of each node with its most frequent hub: the fullest shared set among its n-grams' nodes."""
+    """Links of each node with its most frequent hub: the fullest shared set among its n-grams' nodes.
+
+    A hub comes before its nodes in the order by share of unique n-grams, so links never form a ring.
+    """
     salted = add_salt(prefixes.select("gram", "node", "unique"), "node")
     hubs = totals_per_key(salted, ["gram"], hub=F.min(F.struct("unique", "node")), n=F.count(F.lit(1))).where("n > 1")
-    votes = (attach_totals(salted, hubs, ["gram"]).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
-             .where("a != b").groupBy("a", "b").count())
-    return verify(votes.groupBy("a").agg(F.max(F.struct("count", "b")).alias("top"))
-                  .select("a", F.col("top.b").alias("b")), nodes)
+    votes = attach_totals(salted, hubs, ["gram"]).select(F.col("node").alias("a"), F.col("hub.node").alias("b"))
+    return verify(votes.where("a != b").groupBy("a").agg(F.mode("b", True).alias("b")), nodes, hot_sides=("b",))
+
+
+def name_stars(links: DataFrame) -> DataFrame:
+    """(node, star) of every node with a hub, the star being the node at the end of its chain of hubs."""
+    salted = add_salt(links, "a")
+    hubs = materialize(totals_per_key(salted, ["b"]), "hubs")
+    above = follow_chains(links.join(hubs.select(F.col("b").alias("a")), "a").select(F.col("a").alias("id"), F.col("b").alias("next")))
+    ends = hubs.join(above.withColumnRenamed("id", "b"), "b", "left").withColumn("end", F.coalesce("end", "b"))
+    return materialize(attach_totals(salted, ends, ["b"]).select(F.col("a").alias("node"), F.col("end").alias("star")), "stars")
 
 
 def _size_bin(size: Column) -> Column:
@@ -206,74 +235,98 @@ def _size_bin(size: Column) -> Column:
     return F.floor(F.log2(size) * 64).cast("int")
 
 
-def pair_rest(prefixes: DataFrame, nodes: DataFrame, groups: DataFrame) -> DataFrame:
-    """Links between nodes of different groups that share a prefix n-gram.
+def pair_rest(prefixes: DataFrame, nodes: DataFrame, stars: DataFrame) -> DataFrame | None:
+    """Links between nodes of different stars that share a prefix n-gram, as pairs of stars.
 
     Two sets that have their first common n-gram at a given position overlap in what follows it at
     most, which bounds the size that the other set may have.  Sizes are therefore part of the join's
     key: a set seeks smaller ones in the bins it can be linked with, and is found by larger ones
     likewise, so members of a large group that are too far apart never meet.
     """
-    placed = prefixes.join(groups.withColumnRenamed("id", "node"), "node", "left").withColumn(
-        "component", F.coalesce("component", "node"))
+    placed = prefixes.join(stars, "node", "left").withColumn("star", F.coalesce("star", "node"))
     salted = add_salt(placed, "node")
-    mixed = totals_per_key(salted, ["gram"], low=F.min("component"), high=F.max("component")).where("low < high")
+    mixed = totals_per_key(salted, ["gram"], low=F.min("star"), high=F.max("star")).where("low < high")
     size = F.col("size")
     largest = F.floor((size - F.col("position")) * (100 + PERCENT) / PERCENT) - size
     open_ = materialize(attach_totals(salted, mixed, ["gram"]).withColumn("largest", largest).select(
-        "gram", "component", "node", "size", "position", "largest", _size_bin(size).alias("bin")), "open-prefixes")
+        "gram", "star", "node", "size", "position", "largest", _size_bin(size).alias("bin")), "open-prefixes")
+    if open_.isEmpty():
+        return None
 
     def bins(low: Column, high: Column) -> Column:
         return F.explode(F.when(low <= high, F.sequence(_size_bin(low), _size_bin(high))))
 
     def side(name: str, own: str, other: str, low: Column, high: Column) -> DataFrame:
         return open_.select("gram", F.col("bin").alias(own), bins(low, high).alias(other),
-                            *[F.col(c).alias(f"{c}_{name}") for c in ("component", "node", "size", "position")])
+                            *[F.col(c).alias(f"{c}_{name}") for c in ("star", "node", "size", "position")])
     larger = side("a", "bin_a", "bin_b", F.ceil(size * PERCENT / 100), F.least(size, "largest"))
     smaller = side("b", "bin_b", "bin_a", size, F.least(F.floor(size * 100 / PERCENT), "largest"))
     key = ["gram", "bin_a", "bin_b"]
-    across = (larger.select(*key, "component_a").distinct().join(smaller.select(*key, "component_b").distinct(), key)
-              .where("component_a != component_b"))
+    across = (larger.select(*key, "star_a").distinct().join(smaller.select(*key, "star_b").distinct(), key)
+              .where("star_a != star_b"))
     needed = F.ceil(F.lit(PERCENT) * (F.col("size_a") + F.col("size_b")) / (100 + PERCENT))
     reachable = F.least(F.col("size_a") - F.col("position_a"), F.col("size_b") - F.col("position_b"))
-    pairs = (across.join(larger, [*key, "component_a"]).join(smaller, [*key, "component_b"])
-             .where((reachable >= needed) & ((F.col("size_a") > F.col("size_b")) | (F.col("node_a") < F.col("node_b"))))
-             .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), needed.alias("needed")).distinct())
-    return verify(_suffix_filter(pairs, nodes).select("a", "b"), nodes)
+    pairs = materialize(
+        across.join(larger, [*key, "star_a"]).join(smaller, [*key, "star_b"])
+        .where((reachable >= needed) & ((F.col("size_a") > F.col("size_b")) | (F.col("node_a") < F.col("node_b"))))
+        .select(F.col("node_a").alias("a"), F.col("node_b").alias("b"), needed.alias("needed"), "star_a", "star_b")
+        .distinct(), "open-pairs")
+    if pairs.isEmpty():
+        return None
+    links = verify(_suffix_filter(pairs, nodes).select("a", "b"), nodes)
+    return None if links.isEmpty() else links.join(pairs, ["a", "b"]).select(F.col("star_a").alias("a"), F.col("star_b").alias("b"))
 
 
 def _suffix_filter(pairs: DataFrame, nodes: DataFrame) -> DataFrame:
     """Drop pairs whose n-grams differ too much in number between any ranges of hashes."""
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            bins = [np.bincount((np.frombuffer(x, np.uint64) >> np.uint64(59)).astype(int), minlength=SUFFIX_BINS)
-                    for x in batch.column(1).to_pylist()]
-            yield pa.record_batch([batch.column(0), pa.array([b.tolist() for b in bins], pa.list_(pa.int32()))],
-                                  ["node", "bins"])
-    bins = materialize(nodes.select("node", "shared").mapInArrow(count, "node long, bins array<int>"), "suffix-bins")
-    both = (pairs.join(bins.toDF("a", "bins_a"), "a").join(bins.toDF("b", "bins_b"), "b"))
+    both = (pairs.join(nodes.select(F.col("node").alias("a"), F.col("bins").alias("bins_a")), "a")
+            .join(nodes.select(F.col("node").alias("b"), F.col("bins").alias("bins_b")), "b"))
     common = F.aggregate(F.zip_with("bins_a", "bins_b", lambda x, y: F.least(x, y)), F.lit(0), lambda x, y: x + y)
     return both.where(common >= F.col("needed"))
 
 
+def _with_bins(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Add to each node how many of its n-grams fall into each range of hashes."""
+    for batch in batches:
+        bins = [np.bincount((np.frombuffer(x, np.uint64) >> np.uint64(59)).astype(np.uint8), minlength=SUFFIX_BINS).tolist()
+                for x in batch.column("shared").to_pylist()]
+        yield batch.append_column("bins", pa.array(bins, pa.list_(pa.int32())))
+
+
+def group_nodes(nodes: DataFrame) -> DataFrame:
+    """(node, component) of every node that has a link."""
+    prefixes = materialize(nodes.select("node", "size", "shared").mapInArrow(
+        _prefixes, "gram long, node long, size long, position long, unique double"), "prefixes")
+    stars = name_stars(link_stars(prefixes, nodes))
+    stars = stars.unionByName(stars.select(F.col("star").alias("node"), "star").distinct())
+    links = pair_rest(prefixes, nodes, stars)
+    if links is None:
+        return stars.withColumnRenamed("star", "component")
+    joined = materialize(connected_components(links), "joined-stars")
+    # A lone node that a link joins to others is a star too.
+    salted = add_salt(stars.unionByName(joined.select(F.col("id").alias("node"), F.col("id").alias("star"))).distinct(), "node")
+    ends = totals_per_key(salted, ["star"]).join(joined.withColumnRenamed("id", "star"), "star", "left")
+    return attach_totals(salted, ends, ["star"]).select("node", F.coalesce("component", "star").alias("component"))
+
+
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that each document reaches over links."""
     index = index_documents(docs)
-    salted = add_salt(index.where("n_shingles > 0").select("doc_id", "digest"), "doc_id")
-    copies = materialize(attach_totals(
-        salted, totals_per_key(salted, ["digest"], node=F.min("doc_id")), ["digest"]).distinct(), "copies")
-    shared = index.where("shared is not null").select("digest", F.col("n_shingles").alias("size"), "shared")
-    nodes = materialize(shared.join(copies.where("doc_id = node").select("digest", "node").distinct(), "digest")
-                        .dropDuplicates(["digest"]).select("node", "size", "shared"), "ngram-nodes")
-    prefixes = materialize(nodes.mapInArrow(
-        _prefixes, "gram long, node long, size long, position long, unique double"), "prefixes")
-    links = link_stars(prefixes, nodes)
-    links = links.unionByName(pair_rest(prefixes, nodes, connected_components(links)))
-    groups = connected_components(links).withColumnRenamed("id", "node")
-    members = copies.join(groups, "node", "left").select(
-        "doc_id", F.coalesce("component", "node").alias("component_id")).distinct()
-    return (index.select("doc_id", "n_shingles").join(members, "doc_id", "left")
-            .select("doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+    distinct = index.where("shared IS NOT NULL").select("digest", F.col("n_shingles").alias("size"), "shared").dropDuplicates(["digest"])
+    nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()).mapInArrow(
+        _with_bins, "digest binary, size long, shared binary, node long, bins array<int>"), "ngram-nodes")
+    groups = group_nodes(nodes).join(nodes.select("digest", "node"), "node").select("digest", "component")
+    salted = add_salt(index.where("n_shingles > 0"), "doc_id")
+    copies = materialize(totals_per_key(salted, ["digest"], first=F.min("doc_id")).withColumnRenamed("_salts", "copies")
+                         .join(groups, "digest", "left"), "copies")
+    # The smallest id of each component, then of each set of copies, then each document's.
+    members = add_salt(copies.where("component IS NOT NULL"), "digest")
+    joined = attach_totals(members, totals_per_key(members, ["component"], least=F.min("first")), ["component"])
+    least = joined.select("digest", "copies", "least").unionByName(
+        copies.where("component IS NULL").select("digest", "copies", F.col("first").alias("least")))
+    found = attach_totals(salted, least.withColumnRenamed("copies", "_salts"), ["digest"])
+    return found.select("doc_id", "n_shingles", F.col("least").alias("component_id")).unionByName(
+        index.where("n_shingles = 0").select("doc_id", "n_shingles", F.col("doc_id").alias("component_id")))
 
 
 def drop_near_copies(docs: DataFrame) -> DataFrame:

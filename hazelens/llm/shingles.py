@@ -42,12 +42,12 @@ def _mix(h: np.ndarray) -> np.ndarray:
     return h ^ (h >> np.uint64(32))
 
 
-def slices(texts: pa.Array) -> Iterator[tuple[int, int]]:
+def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[tuple[int, int]]:
     """Ranges of rows with a few megabytes of text each; a longer text is alone in its range."""
     ends = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset:texts.offset + len(texts) + 1]
     first = 0
     while first < len(texts):
-        last = int(np.searchsorted(ends, ends[first] + SLICE_BYTES, "right")) - 1
+        last = int(np.searchsorted(ends, ends[first] + size, "right")) - 1
         last = min(max(last, first + 1), first + SLICE_ROWS, len(texts))
         yield first, last
         first = last

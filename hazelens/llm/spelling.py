@@ -30,6 +30,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import materialize, table
+from hazelens.llm.components import follow_chains
 
 LEAST_LETTERS = 7
 LEAST_COUNT = 2
@@ -244,20 +245,6 @@ def near_words(vocabulary: DataFrame) -> DataFrame:
             .mapInArrow(compose, "word string, n_near long, best string, best_n long"))
 
 
-def follow_forms(forms: DataFrame) -> DataFrame:
-    """(word, root): the end of each word's chain of forms, from (word, form).
-
-    Each round doubles the steps taken.  Forms are ever more frequent, so chains are short.
-    """
-    chain = forms.select("word", F.col("form").alias("root"))
-    while True:
-        ahead = materialize(chain.join(chain.select(F.col("word").alias("root"), F.col("root").alias("next")), "root", "left"),
-                            "spelling-roots")
-        chain = ahead.select("word", F.coalesce("next", "root").alias("root"))
-        if ahead.where("next IS NOT NULL").isEmpty():
-            return chain
-
-
 def group_variants(docs: DataFrame) -> DataFrame:
     """Per word: the form it is a variant of, the form at the end of that chain, and counts."""
     vocabulary = materialize(count_words(docs), "vocabulary")
@@ -270,7 +257,9 @@ def group_variants(docs: DataFrame) -> DataFrame:
     far_above = -F.col("best.n") >= DOMINANCE * F.col("n")
     words = materialize(words.select("word", "n", "n_near", F.when(far_above, F.col("best.word")).alias("form"),
                                      F.when(far_above, -F.col("best.n")).alias("form_n")), "near-words")
-    roots = follow_forms(words.where("form IS NOT NULL"))
+    # Forms are ever more frequent, so chains are short and have an end.
+    roots = follow_chains(words.where("form IS NOT NULL").select(F.col("word").alias("id"), F.col("form").alias("next"))).toDF(
+        "word", "root")
     return words.join(roots, "word", "left").select(
         "word", "form", F.coalesce("root", "word").alias("root"), "n", "n_near", "form_n")
 

@@ -26,6 +26,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def free_name(df: DataFrame, name: str) -> str:
+    """``name``, with underscores added until no column has it."""
+    taken = {c.lower() for c in df.columns}
+    while name.lower() in taken:
+        name += "_"
+    return name
+
+
 def add_salt(rows: DataFrame, *spread_by: str | Column, salts: int = SALTS) -> DataFrame:
     """Number each row 0..salts-1 by the hash of ``spread_by``, which should vary within a key."""
     return rows.withColumn("_salt", F.pmod(F.xxhash64(*spread_by), F.lit(salts)).cast("int"))

@@ -11,11 +11,14 @@ Only the 20 characters before decide, so equal passages have equal lines whateve
 nearly every passage of 50 words holds three whole lines.
 White space at a line's end is not compared, but stays with the lines that stay.
 
+A line begins only where a letter or digit comes before the next mark or line break.  Closing braces, rules
+and blank lines therefore belong to the line before them, and code keeps its own.
+
 Defined results: a null text stays null and has no lines.  A text of fewer than three lines has no
 window and stays whole; a run that repeats within one document is removed there too, but for its
 first place.  A document that is covered whole becomes the empty text.  Rows that repeat an id are one
-document; rows without an id lose nothing.  Other columns are kept.  The noncharacter U+FFFF marks the
-ends of lines inside the operator, so texts may not hold it.
+document; rows without an id lose nothing.  Other columns are kept, but ``lines`` and ``removed_lines`` are
+replaced.  The noncharacter U+FFFF marks the ends of lines inside the operator; a text that holds it is one line.
 """
 
 from __future__ import annotations
@@ -23,16 +26,18 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
+from hazelens.llm.common import add_salt, attach_totals, free_name, materialize, table, totals_per_key
 
 WINDOW = 3
-LINE_ENDS = r"\n|[.!?] |, (?<=[^,.!?\n]{20}, )|d (?<=[^,.!?\nd]{20}d )"
+LINE_ENDS = (r"(?:\n|[.!?] |, (?<=[^,.!?\n]{20}, )|d (?<=[^,.!?\nd]{20}d ))"
+             r"(?=[^\p{L}\p{N}\n,.!?]*+[\p{L}\p{N}])")
 MARK = "\uffff"
 
 
 def split_lines(text: Column) -> Column:
     """The text's lines, each with its end."""
-    return F.split(F.regexp_replace(text, LINE_ENDS, f"$0{MARK}"), MARK)
+    return F.when(F.contains(text, F.lit(MARK)), F.array(text)).otherwise(
+        F.split(F.regexp_replace(text, LINE_ENDS, f"$0{MARK}"), MARK))
 
 
 def repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
@@ -59,15 +64,15 @@ def repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
 
 def remove_repeated_lines(docs: DataFrame, width: int = WINDOW) -> DataFrame:
     """The documents without covered lines, with ``lines`` and ``removed_lines`` counted."""
-    covered = materialize(repeated_lines(docs, width), "covered-lines").withColumnRenamed("covered", "_covered")
-    lines = split_lines(F.col("text"))
-    stay = F.array_except(F.sequence(F.lit(0), F.size("_lines") - 1), F.col("_covered"))
-    kept = F.array_join(F.transform(stay, lambda i: F.get("_lines", i)), "")
-    return docs.join(covered, "doc_id", "left").withColumn("_lines", lines).select(
-        *[c for c in docs.columns if c != "text"],
-        F.when(F.col("_covered").isNull(), F.col("text")).otherwise(kept).alias("text"),
-        F.when(F.col("text").isNull(), 0).otherwise(F.size("_lines")).alias("lines"),
-        F.coalesce(F.size("_covered"), F.lit(0)).alias("removed_lines"))
+    lines, covered = free_name(docs, "_lines"), free_name(docs, "_covered")
+    found = materialize(repeated_lines(docs, width), "covered-lines").withColumnRenamed("covered", covered)
+    stay = F.array_except(F.sequence(F.lit(0), F.size(lines) - 1), F.col(covered))
+    kept = F.array_join(F.transform(stay, lambda i: F.get(lines, i)), "")
+    return docs.join(found, "doc_id", "left").withColumn(lines, split_lines(F.col("text"))).select(
+        *[c for c in docs.columns if c not in ("text", "lines", "removed_lines")],
+        F.when(F.col(covered).isNull(), F.col("text")).otherwise(kept).alias("text"),
+        F.when(F.col("text").isNull(), 0).otherwise(F.size(lines)).alias("lines"),
+        F.coalesce(F.size(covered), F.lit(0)).alias("removed_lines"))
 
 
 def documents_without_repeated_lines(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
+from hazelens.llm.common import add_salt, attach_totals, free_name, materialize, table, totals_per_key
 from hazelens.llm.components import connected_components, follow_chains
 from hazelens.llm.shingles import shingle_sets, slices
 
@@ -341,8 +341,9 @@ def drop_near_copies(docs: DataFrame) -> DataFrame:
         F.col("doc_id").alias("key"), F.col("component_id").alias("group")).distinct()
     salted = add_salt(materialize(groups.join(keys, "key"), "near-copies"), "key")
     first = totals_per_key(salted, ["group"], first=F.min("id"), n=F.count(F.lit(1))).where("n > 1")
-    gone = attach_totals(salted, first, ["group"]).where("id != first").select(F.col("key").alias("_gone"))
-    return docs.join(gone, (key == F.col("_gone")) & F.col("doc_id").isNotNull(), "left_anti")
+    name = free_name(docs, "_gone")
+    gone = attach_totals(salted, first, ["group"]).where("id != first").select(F.col("key").alias(name))
+    return docs.join(gone, (key == F.col(name)) & F.col("doc_id").isNotNull(), "left_anti")
 
 
 def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from hazelens.llm.common import add_salt, materialize, table
+from hazelens.llm.common import add_salt, free_name, materialize, table
 
 WORD = r"[^\x20\x09-\x0D]++"
 # Expected copies are counted in units of 2**-24, so that prefix sums are exact integers.
@@ -53,12 +53,9 @@ def source_targets(sizes: DataFrame, weights: Sequence[float], share: float, mos
 def mix(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
         seed: int = 17) -> DataFrame:
     """How often the mix takes each document: (doc_id, source, size, source_size, target, copies)."""
-    return _mix_rows(_number(docs), weights, share, most, seed).drop("_row")
-
-
-def _number(docs: DataFrame) -> DataFrame:
-    """Add ``_row``, which holds only once it is written."""
-    return docs.withColumn("_row", F.monotonically_increasing_id())
+    # Row numbers hold once they are written.
+    numbered = docs.select(F.monotonically_increasing_id().alias("_row"), "doc_id", "source", "text")
+    return _mix_rows(numbered, weights, share, most, seed).drop("_row")
 
 
 def _mix_rows(numbered: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, most: float = 2.0,
@@ -68,12 +65,11 @@ def _mix_rows(numbered: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
     sizes = materialize(numbered.select(
         "_row", "doc_id", "source", F.when(F.col("text").isNull(), 0).otherwise(words).cast("long").alias("size")),
         "document-sizes")
-    # Documents are laid out by band of size (an eighth of a doubling), then salt, then size, id and row.
-    # Whole bands and salts are summed first, so that no task orders all documents of a source.
-    band = F.floor(F.log2(F.col("size") + 1) * 8).cast("int")
-    laid = add_salt(sizes.withColumn("band", band), F.coalesce("doc_id", "_row"), salts=32)
-    cell = ["source", "band", "_salt"]
-    before = Window.partitionBy("source").orderBy("band", "_salt").rowsBetween(
+    # Documents are laid out by size, then salt, then id and row.  Whole sizes and salts are summed first, so that
+    # no task orders all documents of a source.
+    laid = add_salt(sizes, F.coalesce("doc_id", "_row"), salts=32)
+    cell = ["source", "size", "_salt"]
+    before = Window.partitionBy("source").orderBy("size", "_salt").rowsBetween(
         Window.unboundedPreceding, -1)
     cells = (laid.groupBy(*cell).agg(F.count(F.lit(1)).alias("held"))
              .withColumn("earlier", F.coalesce(F.sum("held").over(before), F.lit(0))).drop("held"))
@@ -81,7 +77,7 @@ def _mix_rows(numbered: DataFrame, weights: Sequence[float] = (3, 1, 2), share:
         "step", F.when(F.col("source_size") == 0, 0).otherwise(
             F.round(F.col("target") / F.col("source_size") * UNIT)).cast("long"))
     placed = _join_nulls_equal(cells, targets, ["source"])
-    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("size", "doc_id", "_row"))
+    rank = F.col("earlier") + F.row_number().over(Window.partitionBy(*cell).orderBy("doc_id", "_row"))
     offset = F.pmod(F.xxhash64(F.lit(seed), F.col("source")), F.lit(UNIT))
     teeth = F.floor((offset + F.col("rank") * F.col("step")) / UNIT)
     teeth_before = F.floor((offset + (F.col("rank") - 1) * F.col("step")) / UNIT)
@@ -97,10 +93,11 @@ def _join_nulls_equal(left: DataFrame, right: DataFrame, keys: list[str], how: s
 
 def apply_mix(docs: DataFrame, **options) -> DataFrame:
     """The mixed corpus: every document as many times as the mix takes it, columns unchanged."""
-    numbered = materialize(_number(docs), "numbered-documents")
-    copies = _mix_rows(numbered, **options).where("copies > 0").select("_row", F.col("copies").alias("_copies"))
-    chosen = numbered.join(copies, "_row")
-    return chosen.withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    row, copies = free_name(docs, "_row"), free_name(docs, "_copies")
+    numbered = materialize(docs.withColumn(row, F.monotonically_increasing_id()), "numbered-documents")
+    mixed = _mix_rows(numbered.select(F.col(row).alias("_row"), "doc_id", "source", "text"), **options)
+    chosen = numbered.join(mixed.where("copies > 0").select(F.col("_row").alias(row), F.col("copies").alias(copies)), row)
+    return chosen.select(*docs.columns, F.explode(F.sequence(F.lit(1), copies)).alias(copies)).select(*docs.columns)
 
 
 def source_mixture(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -29,8 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import add_salt, attach_totals, materialize, table, totals_per_key
-from hazelens.llm.files import locate, publish
 from hazelens.session import fresh_folder
+from hazelens.sources.storage import session_stores
 
 LEVEL = 3
 RECORDS = ("page_id long, payload_bytes long, payload_digest string, record_type string, "
@@ -97,6 +97,8 @@ def normalize(source: BinaryIO, target: BinaryIO) -> list[dict]:
 
 def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:00Z") -> DataFrame:
     """Write (page_id, url, html, refers_to) rows as archives of one gzip stream each: (path, records)."""
+    stores = session_stores(pages.sparkSession)
+
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         path, written = f"{folder}/pages-{TaskContext.get().partitionId():06d}.warc.gz", 0
 
@@ -108,7 +110,7 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
                         stream.write(record(page_id.as_py(), url.as_py(), html.as_py() or b"",
                                             refers_to.as_py(), date))
                         written += 1
-        publish(path, fill)
+        stores.publish(path, fill)
         yield pa.record_batch([[path], [written]], ["path", "records"])
 
     rows = pages.select("page_id", "url", F.col("html").cast("binary"), "refers_to")
@@ -117,18 +119,20 @@ def write_archives(pages: DataFrame, folder: str, date: str = "1970-01-01T00:00:
 
 def normalize_archives(archives: DataFrame) -> DataFrame:
     """Normalise every archive, with its index in a file beside it: (path, index_path, records)."""
+    stores = session_stores(archives.sparkSession)
+
     def rewrite(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path in batch.column("path").to_pylist():
                 members = path.removesuffix(".warc.gz") + ".members.warc.gz"
-                store, source = locate(path)
+                store, source = stores.locate(path)
                 index: list[dict] = []
 
                 def fill(out):
                     with store.open_input_stream(source, compression=None) as stream:
                         index.extend(normalize(stream, out))
-                publish(members, fill)
-                publish(f"{members}.index", lambda out: out.write(
+                stores.publish(members, fill)
+                stores.publish(f"{members}.index", lambda out: out.write(
                     "".join(json.dumps(x) + "\n" for x in index).encode()))
                 yield pa.record_batch([[members], [f"{members}.index"], [len(index)]],
                                       ["path", "index_path", "records"])
@@ -144,11 +148,13 @@ def read_archives(archives: DataFrame) -> DataFrame:
                         ("record_type", pa.string()), ("refers_to", pa.int64()), ("url", pa.string()),
                         ("payload", pa.binary())])
 
+    stores = session_stores(archives.sparkSession)
+
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for path, index_path in zip(batch.column("path").to_pylist(), batch.column("index_path").to_pylist()):
-                store, place = locate(path)
-                with store.open_input_stream(locate(index_path)[1], compression=None) as f:
+                store, place = stores.locate(path)
+                with store.open_input_stream(stores.locate(index_path)[1], compression=None) as f:
                     index = [json.loads(x) for x in f.read().splitlines()]
                 with store.open_input_file(place) as archive:
                     rows, size = [], 0

@@ -1,10 +1,12 @@
 """Exact, near and line deduplication against brute force."""
 
+import hashlib
 import random
+import re
 import uuid
 from collections import Counter
 
-from hazelens.llm import exact_dedup, line_windows, ngram_join
+from hazelens.llm import exact_dedup, line_windows, mixing, ngram_join
 from hazelens.llm.components import connected_components
 
 from .helpers import documents, words
@@ -64,17 +66,46 @@ def test_components_of_a_chain_and_a_star(spark):
     assert got == {**{k: 0 for k in range(21)}, **{k: 100 for k in range(100, 140)}}
 
 
-def test_index_drops_what_earlier_batches_hold(spark, tmp_path):
-    name = exact_dedup.open_index(spark, f"index_{uuid.uuid4().hex}", str(tmp_path / "index"), 4)
-    first = exact_dedup.ingest_batch(documents(spark, ["a", "b", "a", None, ""]), name, 4)
-    assert {r.doc_id: (r.keep_id, r.group_size, r.kept) for r in first.collect()} == {
-        0: (2, 2, False), 1: (1, 1, True), 2: (2, 2, True), 3: (4, 2, False), 4: (4, 2, True)}
-    second = exact_dedup.ingest_batch(documents(spark, [(10, "b"), (11, "new"), (12, "A")]), name, 4)
-    assert {r.doc_id: (r.keep_id, r.kept) for r in second.collect()} == {
-        10: (1, False), 11: (11, True), 12: (12, True)}
-    assert spark.table(name).count() == 5
+def by_brute_force(known, batch, rows):
+    """What the index should answer to (id, text) rows; ``known`` maps each text to its batch and kept id."""
+    groups = {}
+    for doc_id, text in rows:
+        groups.setdefault(text or "", []).append(doc_id)
+    for text, ids in groups.items():
+        known.setdefault(text, (batch, max(ids)))
+    return sorted((i, known[text][1], len(ids), known[text] == (batch, i), hashlib.sha256(text.encode()).hexdigest())
+                  for text, ids in groups.items() for i in ids)
+
+
+def test_index_equals_brute_force_and_repeats_batches(spark, tmp_path):
+    rng = random.Random(8)
+    index = exact_dedup.open_index(spark, f"index_{uuid.uuid4().hex}", str(tmp_path / "index"), 4)
+    known, batches = {}, []
+    for n in range(3):
+        rows = [(100 * n + k, rng.choice(["a", "A", "é", "", None, f"own {n} {k}", f"text {k % 9}"])) for k in range(40)]
+        batches.append((f"day {n}", rows))
+    for name, rows in [*batches, batches[1], batches[2]]:  # each batch once, then two of them again
+        got = exact_dedup.ingest_batch(documents(spark, rows), index, name, 4)
+        assert sorted(map(tuple, got.collect())) == by_brute_force(known, name, rows)
+    assert spark.table(index).count() == len(known)
     again = exact_dedup.open_index(spark, f"index_{uuid.uuid4().hex}", str(tmp_path / "index"), 4)
-    assert spark.table(again).count() == 5
+    assert spark.table(again).count() == len(known)
+
+
+def test_a_batch_stopped_halfway_is_completed(spark, tmp_path):
+    index = exact_dedup.open_index(spark, f"index_{uuid.uuid4().hex}", str(tmp_path / "index"), 4)
+    exact_dedup.ingest_batch(documents(spark, [(1, "a"), (2, "b")]), index, "first", 4)
+    # Only part of the second batch reached the index before the stop.
+    exact_dedup.ingest_batch(documents(spark, [(5, "c"), (7, "c")]), index, "second", 4)
+    rows = [(5, "c"), (7, "c"), (8, "b"), (9, "d")]
+    kept = exact_dedup.ingest_batch(documents(spark, rows), index, "second", 4).where("kept")
+    assert sorted(r.doc_id for r in kept.collect()) == [7, 9]
+
+
+def test_deduplication_leaves_no_table_behind(spark):
+    before = spark.catalog.listTables()
+    assert exact_dedup.deduplicate(documents(spark, ["a", "a"])).where("kept").count() == 1
+    assert spark.catalog.listTables() == before
 
 
 def test_exact_copies_of_odd_rows(spark):
@@ -120,3 +151,59 @@ def test_windows_of_repeated_rows_and_empty_tables(spark):
     rows = line_windows.remove_repeated_lines(documents(spark, [(1, text), (1, text), (2, text), (None, text)])).collect()
     assert sorted((r.doc_id or -1, r.text) for r in rows) == [(-1, text), (1, text), (1, text), (2, "")]
     assert line_windows.remove_repeated_lines(documents(spark, [])).count() == 0
+
+
+def split_plainly(text):
+    """The rule for lines, character by character."""
+    lines, begin = [], 0
+    for end in range(1, len(text)):
+        before, after = text[:end], text[end:]
+        quiet = lambda mark, stops: before.endswith(mark) and len(before) >= 20 + len(mark) and not set(
+            before[-20 - len(mark):-len(mark)]) & set(stops)
+        ends = (before[-1] == "\n" or before[-1] == " " and before[-2:-1] in (".", "!", "?")
+                or quiet(", ", ",.!?\n") or quiet("d ", "d,.!?\n"))
+        if ends and re.match(r"[^\w\n,.!?]*\w", after):
+            lines.append(text[begin:end])
+            begin = end
+    return [*lines, text[begin:]]
+
+
+def without_repeats(texts):
+    seen, out = set(), []
+    for text in texts:
+        lines = split_plainly(text)
+        keys = [x.rstrip(" \t\r\n") for x in lines]
+        covered = set()
+        for k in range(len(lines) - 2):
+            window = tuple(keys[k:k + 3])
+            covered |= {k, k + 1, k + 2} if window in seen else set()
+            seen.add(window)
+        out.append("".join(x for k, x in enumerate(lines) if k not in covered))
+    return out
+
+
+def test_lines_equal_brute_force(spark):
+    rng = random.Random(9)
+    parts = ["a", "b", "c. ", "d ", "e! ", "\n", "\n\n", "}\n", "  }\n", "- ", "word, ", "more words without a mark, "]
+    texts = ["".join(rng.choice(parts) for _ in range(rng.randint(0, 60))) for _ in range(120)]
+    got = line_windows.remove_repeated_lines(documents(spark, texts)).orderBy("doc_id").collect()
+    assert [r.text for r in got] == without_repeats(texts)
+
+
+def test_programs_keep_their_braces_and_blank_lines(spark):
+    # Two programs made up for the test; they share only their layout.
+    first = "int f() {\n  if (a) {\n    while (b) {\n      c();\n    }\n  }\n}\n\n\n\nint x;\n"
+    second = "void g() {\n  for (;;) {\n    if (q) {\n      r();\n    }\n  }\n}\n\n\n\nlong y;\n"
+    got = line_windows.remove_repeated_lines(documents(spark, [first, second, first + "\uffff"])).orderBy("doc_id")
+    assert [r.text for r in got.collect()] == [first, second, first + "\uffff"]
+
+
+def test_columns_with_the_names_that_are_used_inside(spark):
+    docs = documents(spark, ["a b", "a b", "c"]).selectExpr(
+        "*", "7 AS lines", "8 AS _lines", "9 AS _covered", "1 AS _gone", "2 AS _gone_id", "3 AS _row", "4 AS _copies", "5 AS col")
+    lines = line_windows.remove_repeated_lines(docs)
+    assert {(r.lines, r._lines, r._covered) for r in lines.collect()} == {(1, 8, 9)}
+    for operator in (exact_dedup.drop_copies, ngram_join.drop_near_copies, mixing.apply_mix):
+        left = operator(docs)
+        assert left.columns == docs.columns
+        assert {(r._gone, r._gone_id, r._row, r._copies, r.col) for r in left.collect()} == {(1, 2, 3, 4, 5)}

@@ -26,6 +26,14 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def release_shuffles(spark: SparkSession) -> None:
+    """Have the shuffle files of finished jobs deleted now.
+
+    Spark deletes them once the driver's JVM has collected their owners, which may be long after a large step.
+    """
+    spark.sparkContext._jvm.System.gc()
+
+
 def free_name(df: DataFrame, name: str) -> str:
     """``name``, with underscores added until no column has it."""
     taken = {c.lower() for c in df.columns}

@@ -37,7 +37,7 @@ from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from hazelens.llm.common import add_salt, attach_totals, free_name, materialize, table, totals_per_key
+from hazelens.llm.common import add_salt, attach_totals, free_name, materialize, release_shuffles, table, totals_per_key
 from hazelens.llm.components import connected_components, follow_chains
 from hazelens.llm.shingles import shingle_sets, slices
 
@@ -312,6 +312,7 @@ def group_nodes(nodes: DataFrame) -> DataFrame:
 def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     """(doc_id, n_shingles, component_id): the smallest id that each document reaches over links."""
     index = index_documents(docs)
+    release_shuffles(docs.sparkSession)
     distinct = index.where("shared IS NOT NULL").select("digest", F.col("n_shingles").alias("size"), "shared").dropDuplicates(["digest"])
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()).mapInArrow(
         _with_bins, "digest binary, size long, shared binary, node long, bins array<int>"), "ngram-nodes")

@@ -1,15 +1,17 @@
 """Exact top-k search by BM25 over an inverted index in shards, with block-max pruning.
 
-Documents are indexed in shards of a few thousand.  A shard's documents form blocks; the highest
-contribution of each term in a block bounds what any of its documents can score.  Blocks are visited
-from the highest bound down, and a query skips every block whose bound is below its k-th best score
-so far.  Words that many documents have are scored for a whole block of queries at once by a matrix
-product, the others from their postings.  Document frequencies and the mean length are those of
+Documents are indexed in shards of a few thousand, and a shard's documents form blocks.  With each
+term's postings go their block maxima: the highest contribution in each block that has the term.  A query's
+maxima in a block add up to the most that any of its documents can score.  Blocks are visited from the
+highest sum down, and a query skips every block whose sum is below its k-th best score so far, without reading
+a posting there.  In the blocks left, words that many documents have are scored for all queries at once by a
+matrix product, the others from their postings.  Document frequencies and the mean length are those of
 the whole corpus, so scores of different shards compare, and their best k merge to the exact result.
 
 Queries are searched in blocks too: a task takes a few query blocks through a group of shards, all read from
 files in the shared folder, so neither the index nor the queries must fit in one place.  The best scores so far
 go along from shard to shard, so later shards are pruned more, and a task returns k hits a query at most.
+Large corpora have longer groups, not more tasks than ``MOST_TASKS``.
 
 Defined results: words are runs of letters, digits and non-ASCII characters, A-Z as small letters; a word
 that a query repeats counts as often.  A query without words has no hits, nor does a document without words
@@ -27,9 +29,9 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from hazelens.llm.common import materialize, table
-from hazelens.llm.files import locate, publish
 from hazelens.llm.shingles import slices, word_hashes
 from hazelens.session import fresh_folder
+from hazelens.sources.storage import Stores, session_stores
 
 K1, B = 1.2, 0.75
 SEPARATORS = bytes(b for b in range(128) if not chr(b).isalnum())
@@ -38,16 +40,17 @@ BLOCK_DOCS = 128
 # So many of a shard's most frequent words are scored by matrix product.
 DENSE_TERMS = 1024
 QUERY_BLOCK, BLOCKS_PER_TASK, SHARDS_PER_TASK = 256, 4, 12
+MOST_TASKS = 50_000
 # Sums in another order differ by less.
 SLACK = 1e-9
 
 
-def _save(uri: str, **arrays: np.ndarray) -> None:
-    publish(uri, lambda out: np.savez(out, **arrays))
+def _save(stores: Stores, uri: str, **arrays: np.ndarray) -> None:
+    stores.publish(uri, lambda out: np.savez(out, **arrays))
 
 
-def _load(uri: str) -> dict[str, np.ndarray]:
-    store, path = locate(uri)
+def _load(stores: Stores, uri: str) -> dict[str, np.ndarray]:
+    store, path = stores.locate(uri)
     with store.open_input_file(path) as f, np.load(f) as arrays:
         return dict(arrays)
 
@@ -70,6 +73,8 @@ def term_counts(texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np
 
 def build_index(docs: DataFrame, folder: str) -> DataFrame:
     """Write the shards; return (path, docs, words, terms, frequencies) of each."""
+    stores = session_stores(docs.sparkSession)
+
     def build(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held, n_docs, n_words, number = [], 0, 0, 0
 
@@ -78,7 +83,7 @@ def build_index(docs: DataFrame, folder: str) -> DataFrame:
             order = np.argsort(term, kind="stable")
             terms, begins = np.unique(term[order], return_index=True)
             path = f"{folder}/shard-{TaskContext.get().partitionId():06d}-{number:04d}.npz"
-            _save(path, ids=ids, length=length, terms=terms, begins=np.append(begins, len(term)),
+            _save(stores, path, ids=ids, length=length, terms=terms, begins=np.append(begins, len(term)),
                   docs=row[order].astype(np.int32), counts=count[order].astype(np.int32))
             found = np.diff(np.append(begins, len(term)))
             return pa.record_batch([[path], [len(ids)], [int(length.sum())], [terms.tobytes()],
@@ -123,8 +128,10 @@ def write_queries(queries: DataFrame, shards: DataFrame, n_docs: int, folder: st
     asked = queries.select(F.col("doc_id").cast("long"), F.col("text").cast("binary")).mapInArrow(
         words, "query_id long, term long, count long")
 
+    stores = session_stores(queries.sparkSession)
+
     def write(key: tuple, rows: pa.Table) -> pa.Table:
-        _save(f"{folder}/queries-{key[0].as_py():06d}.npz", query=rows.column("query_id").to_numpy(),
+        _save(stores, f"{folder}/queries-{key[0].as_py():06d}.npz", query=rows.column("query_id").to_numpy(),
               term=rows.column("term").to_numpy().view(np.uint64), weight=rows.column("weight").to_numpy())
         return pa.table([key[0:1], [rows.num_rows]], ["block", "terms"])
 
@@ -135,24 +142,40 @@ def write_queries(queries: DataFrame, shards: DataFrame, n_docs: int, folder: st
     return blocks
 
 
+def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """All numbers of each range, with the range they belong to."""
+    size = end - begin
+    owner = np.repeat(np.arange(len(size)), size)
+    return owner, np.arange(len(owner)) + (begin - np.cumsum(size) + size)[owner]
+
+
 class Shard:
-    """One shard, ready to be searched."""
+    """One shard, ready to be searched; ``read`` and ``skipped`` count the postings of rarer words."""
 
     def __init__(self, parts: dict[str, np.ndarray], mean_length: float):
         self.ids, self.terms, self.begins, self.docs = parts["ids"], parts["terms"], parts["begins"], parts["docs"]
         norm = K1 * (1 - B + B * parts["length"] / mean_length)
         self.gain = parts["counts"] * (K1 + 1) / (parts["counts"] + norm[self.docs])
         self.blocks = -(-len(self.ids) // BLOCK_DOCS)
-        self.size = self.blocks * BLOCK_DOCS
         found = np.diff(self.begins)
         self.dense = np.sort(np.argsort(-found, kind="stable")[:DENSE_TERMS])
         self.column = np.full(len(self.terms), -1)
         self.column[self.dense] = np.arange(len(self.dense))
-        self.matrix = np.zeros((self.size, len(self.dense)))
+        self.matrix = np.zeros((self.blocks * BLOCK_DOCS, len(self.dense)))
         for k, t in enumerate(self.dense.tolist()):
             at = slice(self.begins[t], self.begins[t + 1])
             self.matrix[self.docs[at], k] = self.gain[at]
         self.highest = self.matrix.reshape(self.blocks, BLOCK_DOCS, -1).max(axis=1)
+        # The block maxima of every posting list: a list is cut where its documents enter the next block.
+        block = self.docs // BLOCK_DOCS
+        cut = np.ones(len(block), bool)
+        cut[1:] = block[1:] != block[:-1]
+        cut[self.begins[:-1][found > 0]] = True
+        self.cut = np.append(np.flatnonzero(cut), len(block))
+        self.cut_block = block[self.cut[:-1]]
+        self.cut_gain = np.maximum.reduceat(self.gain, self.cut[:-1]) if len(block) else self.gain
+        self.term_cuts = np.searchsorted(self.cut, self.begins)
+        self.read = self.skipped = 0
 
     def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, best: np.ndarray) -> list[tuple]:
         """Documents that may be among the best: (query, id, score).
@@ -167,19 +190,31 @@ class Shard:
         common = np.zeros((len(self.dense), n))
         common[column[column >= 0], query[column >= 0]] = weight[column >= 0]
         rare = column < 0
-        begin, size = self.begins[place[rare]], np.diff(self.begins)[place[rare]]
-        posting = np.repeat(begin - np.cumsum(size) + size, size) + np.arange(size.sum())
-        rest = np.bincount(np.repeat(query[rare], size) * self.size + self.docs[posting],
-                           np.repeat(weight[rare], size) * self.gain[posting], n * self.size)
-        rest = rest.reshape(n, self.blocks, BLOCK_DOCS)
-        bound = (self.highest @ common).T + rest.max(axis=2) + SLACK
+        query, place, weight = query[rare], place[rare], weight[rare]
+        entry, cut = _ranges(self.term_cuts[place], self.term_cuts[place + 1])
+        most = np.bincount(query[entry] * self.blocks + self.cut_block[cut], weight[entry] * self.cut_gain[cut], n * self.blocks)
+        bound = (self.highest @ common).T + most.reshape(n, self.blocks) + SLACK
+        by_block = np.argsort(self.cut_block[cut], kind="stable")
+        entry, cut = entry[by_block], cut[by_block]
+        block_begin = np.searchsorted(self.cut_block[cut], np.arange(self.blocks + 1))
         least, hits = best.min(axis=1), []
         for b in np.argsort(-bound.sum(axis=0)).tolist():
-            open_ = np.flatnonzero(bound[:, b] > np.maximum(least, 2 * SLACK))
+            goes = bound[:, b] > np.maximum(least, 2 * SLACK)
+            open_ = np.flatnonzero(goes)
+            here = slice(block_begin[b], block_begin[b + 1])
+            asked = goes[query[entry[here]]]
+            e, c = entry[here][asked], cut[here][asked]
+            size = int((self.cut[c + 1] - self.cut[c]).sum())
+            self.read += size
+            self.skipped += int((self.cut[cut[here] + 1] - self.cut[cut[here]]).sum()) - size
             if not len(open_):
                 continue
+            owner, posting = _ranges(self.cut[c], self.cut[c + 1])
+            row = np.searchsorted(open_, query[e])[owner]
+            score = np.bincount(row * BLOCK_DOCS + self.docs[posting] % BLOCK_DOCS, weight[e][owner] * self.gain[posting],
+                                len(open_) * BLOCK_DOCS).reshape(len(open_), BLOCK_DOCS)
             rows = slice(b * BLOCK_DOCS, (b + 1) * BLOCK_DOCS)
-            score = (self.matrix[rows] @ common[:, open_]).T + rest[open_, b]
+            score = score + (self.matrix[rows] @ common[:, open_]).T
             best[open_] = np.partition(np.concatenate([best[open_], score], axis=1), -best.shape[1], axis=1)[
                 :, -best.shape[1]:]
             least[open_] = best[open_].min(axis=1)
@@ -209,26 +244,30 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     blocks = write_queries(queries, shards, n_docs or 0, folder)
     runs = -(-blocks // BLOCKS_PER_TASK)
 
+    stores = session_stores(docs.sparkSession)
+    # Longer groups of shards for a large corpus, so that the number of tasks stays bounded.
+    per_task = max(SHARDS_PER_TASK, -(-runs * n_shards // MOST_TASKS))
+
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for paths, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 asked = []
                 for block in range(run * BLOCKS_PER_TASK, min(blocks, (run + 1) * BLOCKS_PER_TASK)):
                     uri = f"{folder}/queries-{block:06d}.npz"
-                    store, place = locate(uri)
+                    store, place = stores.locate(uri)
                     if store.get_file_info(place).is_file:  # a block may have got no query
-                        parts = _load(uri)
+                        parts = _load(stores, uri)
                         ids, number = np.unique(parts["query"], return_inverse=True)
                         asked.append((ids, number, parts["term"], parts["weight"], np.zeros((len(ids), k)), []))
                 for path in paths:
-                    shard = Shard(_load(path), mean_length)
+                    shard = Shard(_load(stores, path), mean_length)
                     for _, number, term, weight, best, hits in asked:
                         hits += shard.search(number, term, weight, best)
                 for ids, _, _, _, best, hits in asked:
                     if hits:
                         yield _best_hits(ids, hits, best)
 
-    groups = -(-n_shards // SHARDS_PER_TASK)
+    groups = -(-n_shards // per_task)
     numbered = shards.where("words > 0").groupBy(F.pmod(F.xxhash64("path"), F.lit(max(1, groups))).alias("group")).agg(
         F.sort_array(F.collect_list("path")).alias("paths"))
     work = numbered.select("paths", F.explode(F.sequence(F.lit(0), F.lit(runs - 1))).alias("run"))

@@ -6,10 +6,13 @@ to the text's.  Per document a segment tree holds, for every node, the character
 it.  An edit finds its leaves by descending the tree, encodes those again, with the neighbours that
 the edit touches as boundary context, and updates the sums above them.
 
+Trees are stored as tables with each document's leaves and their counts.  ``build_trees`` encodes every document
+once; each later batch of edits reads the stored trees and encodes only the leaves it touches.
+
 Defined results: a null text is an empty one with no tokens.  An edit (start, end, text) replaces the
 code points from start up to end, cut to the text's length; the edits of a row apply one after the
 other, each to the text that the last one left, and null edits change nothing.  Repeated rows are
-counted alike; other columns are not read.
+counted alike.  Other columns are kept, but those with the names of new ones are replaced.
 """
 
 from __future__ import annotations
@@ -17,17 +20,22 @@ from __future__ import annotations
 import base64
 import os
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import from_arrow_type
+from pyspark.sql.types import StructField, StructType
+
+from hazelens.llm.common import materialize
 
 RANKS = "byte_bpe_50k.tiktoken"
 PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 LEAF_CHARS = 512
+TREE = {"leaves": pa.list_(pa.string()), "tokens": pa.list_(pa.int32())}
 CUT = re.compile(r"(?<=\S)[ \n]")
 
 
@@ -55,6 +63,18 @@ class CountedText:
         self.count, self.encoded = count, 0
         self._build(leaves(text))
 
+    @classmethod
+    def stored(cls, parts: list[str], tokens: list[int], count) -> CountedText:
+        """The tree over leaves that are counted already."""
+        tree = cls.__new__(cls)
+        tree.count, tree.encoded = count, 0
+        tree._build(parts, tokens)
+        return tree
+
+    @property
+    def leaf_tokens(self) -> list[int]:
+        return self.sums[self.width:self.width + len(self.parts), 1].tolist()
+
     def _build(self, parts: list[str], tokens: list[int] | None = None) -> None:
         self.parts = parts
         self.width = 1 << max(0, len(parts) - 1).bit_length()
@@ -99,7 +119,7 @@ class CountedText:
                 part = changed[k - first] if k - first < len(changed) else ""
                 self._set(k, part)
         else:
-            counts = self.sums[self.width:self.width + len(self.parts), 1].tolist()
+            counts = self.leaf_tokens
             self._build([*self.parts[:first], *changed, *self.parts[last + 1:]],
                         [*counts[:first], *map(self._encode, changed), *counts[last + 1:]])
 
@@ -112,30 +132,55 @@ class CountedText:
             node //= 2
 
 
-def count_edited(docs: DataFrame, edits_col: str = "edits", ranks_path: str | None = None) -> DataFrame:
-    """Token counts before and after each row's edits.
-
-    ``edits`` is an array of (start, end, text).  Returns doc_id, tokens_before, tokens_after, characters
-    (after the edits) and encoded_again (characters that the edits made the tokenizer read).
-    """
-    path = ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS)
-    with open(path, "rb") as f:
-        ranks = docs.sparkSession.sparkContext.broadcast(f.read())
+def _map_trees(rows: DataFrame, read: list[str], added: dict[str, pa.DataType], ranks_path: str | None,
+               change: Callable) -> DataFrame:
+    """Replace the columns ``read`` by those that ``change(count, *values)`` gives for each row."""
+    with open(ranks_path or os.path.join(os.environ["TOKENIZER_DIR"], RANKS), "rb") as f:
+        ranks = rows.sparkSession.sparkContext.broadcast(f.read())
+    others = [c for c in rows.columns if c not in read and c not in added]
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encode = encoding(ranks.value).encode_ordinary
         for batch in batches:
-            rows = []
-            for text, edits in zip(batch.column(1), batch.column(2)):
-                counted = CountedText(text.as_py() or "", lambda part: len(encode(part)))
-                before, read = counted.tokens, counted.encoded
-                for edit in edits.as_py() or []:
-                    if edit is not None:
-                        counted.edit(edit["start"], edit["end"], edit["text"] or "")
-                rows.append((before, counted.tokens, counted.characters, counted.encoded - read))
-            columns = zip(*rows) if rows else [[]] * 4
-            yield pa.record_batch([batch.column(0), *[pa.array(c, pa.int64()) for c in columns]],
-                                  ["doc_id", "tokens_before", "tokens_after", "characters", "encoded_again"])
-
-    return docs.select(F.col("doc_id").cast("long"), "text", edits_col).mapInArrow(
-        count, "doc_id long, tokens_before long, tokens_after long, characters long, encoded_again long")
+            results = [change(lambda part: len(encode(part)), *[v.as_py() for v in values])
+                       for values in zip(*[batch.column(c) for c in read])]
+            columns = zip(*results) if results else [[]] * len(added)
+            yield pa.record_batch([*[batch.column(c) for c in others],
+                                   *[pa.array(c, kind) for c, kind in zip(columns, added.values())]], [*others, *added])
+
+    schema = StructType([rows.schema[c] for c in others] + [StructField(c, from_arrow_type(t)) for c, t in added.items()])
+    return rows.select(*dict.fromkeys([*others, *read])).mapInArrow(apply, schema)
+
+
+def build_trees(docs: DataFrame, ranks_path: str | None = None) -> DataFrame:
+    """The documents as counted trees: ``leaves`` and their ``tokens`` in place of ``text``."""
+    def build(count, text):
+        tree = CountedText(text or "", count)
+        return tree.parts, tree.leaf_tokens
+
+    return _map_trees(docs, ["text"], TREE, ranks_path, build)
+
+
+def edit_trees(trees: DataFrame, edits_col: str = "edits", ranks_path: str | None = None) -> DataFrame:
+    """The trees after each row's edits, an array of (start, end, text), which is dropped.
+
+    Adds tokens_before, tokens_after, characters (after the edits) and encoded_again (characters that the edits
+    made the tokenizer read).
+    """
+    def edit(count, parts, tokens, edits):
+        tree = CountedText.stored(parts, tokens, count)
+        before = tree.tokens
+        for change in edits or []:
+            if change is not None:
+                tree.edit(change["start"], change["end"], change["text"] or "")
+        return tree.parts, tree.leaf_tokens, before, tree.tokens, tree.characters, tree.encoded
+
+    counts = dict.fromkeys(("tokens_before", "tokens_after", "characters", "encoded_again"), pa.int64())
+    return _map_trees(trees, ["leaves", "tokens", edits_col], TREE | counts, ranks_path, edit)
+
+
+def count_edited(docs: DataFrame, edits_col: str = "edits", ranks_path: str | None = None) -> DataFrame:
+    """Token counts before and after each row's edits: doc_id and the columns that ``edit_trees`` adds."""
+    trees = materialize(build_trees(docs.select("doc_id", "text", edits_col), ranks_path), "token-trees")
+    return edit_trees(trees, edits_col, ranks_path).select(
+        F.col("doc_id").cast("long"), "tokens_before", "tokens_after", "characters", "encoded_again")

@@ -105,12 +105,31 @@ def test_token_counts_follow_edits(spark):
             counted.edit(a, b, new)
             text = text[:a] + new + text[b:]
             assert counted.tokens == len(encode(text)) and counted.characters == len(text)
-    edits = "array<struct<start int, end int, text string>>".replace("start int", "start: int").replace(
-        "end int", "end: int").replace("text string", "text: string")
-    rows = spark.createDataFrame([(1, "one two three", [(0, 3, "four"), None]), (2, None, None), (3, "", [(5, 9, None)])],
-                                 f"doc_id long, text string, edits {edits}")
-    got = {r.doc_id: (r.tokens_before, r.tokens_after, r.characters) for r in token_counts.count_edited(rows).collect()}
-    assert got == {1: (3, 3, 14), 2: (0, 0, 0), 3: (0, 0, 0)}
+
+
+def test_stored_trees_take_edits_in_batches(spark):
+    """Each batch encodes only the leaves it touches, and counts stay those of the edited texts."""
+    with open(os.path.join(os.environ["TOKENIZER_DIR"], token_counts.RANKS), "rb") as f:
+        encode = token_counts.encoding(f.read()).encode_ordinary
+    rng = random.Random(6)
+    texts = {1: "one two three", 2: None, 3: "", 4: " ".join(rng.choice(["alpha", "b", "\n\n", "77"]) for _ in range(40_000))}
+    trees = token_counts.build_trees(spark.createDataFrame(
+        [(k, t, "kept", "replaced") for k, t in texts.items()], "doc_id long, text string, note string, tokens string"))
+    batches = [{1: [(0, 3, "four"), None], 3: [(5, 9, None)], 4: [(70_000, 70_009, "changed")]},
+               {1: [(0, 0, "zero ")], 2: [(0, 0, "new text")], 4: [(70_003, 70_003, "again"), (5, 6, "")]}, {}]
+    for batch in batches:
+        edits = spark.createDataFrame([(k, batch.get(k)) for k in texts],
+                                      "doc_id long, edits array<struct<start: int, end: int, text: string>>")
+        edited = token_counts.edit_trees(trees.drop("edits").join(edits, "doc_id")).cache()
+        for k, changes in batch.items():
+            for start, end, new in filter(None, changes):
+                text = texts[k] or ""
+                texts[k] = text[:start] + (new or "") + text[end:]
+        for r in edited.collect():
+            assert ("".join(r.leaves), r.note) == (texts[r.doc_id] or "", "kept")
+            assert (r.tokens_after, r.characters) == (len(encode(texts[r.doc_id] or "")), len(texts[r.doc_id] or ""))
+            assert r.encoded_again <= 2000 and (r.doc_id in batch or r.encoded_again == 0)
+        trees = edited.select("doc_id", "note", "leaves", "tokens")
 
 
 def test_secrets_are_told_apart_by_their_owners(spark):
@@ -170,3 +189,27 @@ def test_search_equals_brute_force(spark, monkeypatch, shard_docs):
         expected = sorted((round(score(bags[q], d), 4) for d in bags if score(bags[q], d) > 0), reverse=True)[:5]
         assert got.get(q, []) == pytest.approx(expected, abs=2e-4)
     assert search.top_matches(docs.limit(0), docs.limit(0)).count() == 0
+
+
+def test_search_skips_postings_of_blocks_that_cannot_win(monkeypatch):
+    monkeypatch.setattr(search, "DENSE_TERMS", 40)
+    rng = np.random.default_rng(2)
+    # 4096 documents of ten words; documents near each other share a topic of rare words.
+    words_of = [np.append(rng.integers(0, 50, 2), 1000 + (k // 64) * 40 + rng.integers(0, 40, 8)) for k in range(4096)]
+    term, doc = np.concatenate(words_of), np.repeat(np.arange(4096), 10)
+    pairs, counts = np.unique(np.stack([term, doc], axis=1), axis=0, return_counts=True)
+    terms, begins = np.unique(pairs[:, 0], return_index=True)
+    parts = {"ids": np.arange(4096), "length": np.full(4096, 10), "terms": terms.astype(np.uint64),
+             "begins": np.append(begins, len(pairs)), "docs": pairs[:, 1].astype(np.int32), "counts": counts}
+    shard = search.Shard(parts, 10.0)
+    asked = np.array([5, 900, 2000, 4000])
+    query = np.repeat(np.arange(4), 10)
+    best = np.zeros((4, 3))
+    hits = shard.search(query, term[np.isin(doc, asked)].astype(np.uint64), np.ones(40), best)
+    plain = np.zeros((4, 4096))
+    for q, d in enumerate(asked):
+        for t in term[doc == d]:
+            at = slice(*np.searchsorted(pairs[:, 0], [t, t + 1]))
+            plain[q, pairs[at, 1]] += shard.gain[at]
+    assert shard.skipped > shard.read > 0 and hits
+    assert np.allclose(np.sort(best), np.sort(plain)[:, -3:], rtol=0, atol=1e-9)

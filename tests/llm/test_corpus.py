@@ -211,5 +211,5 @@ def test_search_skips_postings_of_blocks_that_cannot_win(monkeypatch):
         for t in term[doc == d]:
             at = slice(*np.searchsorted(pairs[:, 0], [t, t + 1]))
             plain[q, pairs[at, 1]] += shard.gain[at]
-    assert shard.skipped > shard.read > 0 and hits
+    assert shard.skipped > 100 and shard.read > 0 and hits
     assert np.allclose(np.sort(best), np.sort(plain)[:, -3:], rtol=0, atol=1e-9)

@@ -8,9 +8,9 @@ Plan at scale.  The fill is a prefix scan over each station's time series.
 Running it as one window over the station's rows would put a hot station (the
 mobile fleet shares one id and may hold a large share of all rows) into a single
 task.  Instead the scan runs over a pre-aggregate with one row per station and
-hour (a station adds at most 8,760 a year), and only the rows whose reading is
-missing are joined back to it.  Rows with a value never move again after the
-duplicate-removal shuffle, which hashes all 15 columns and so has no hot key.
+hour (a station adds at most 8,760 a year), and its result is joined to all rows
+once.  Rows are shuffled once, by station and hour: equal rows meet there, which
+removes duplicates, and so do rows and the values carried to them.
 """
 
 from __future__ import annotations
@@ -68,16 +68,9 @@ def forward_fill(df: DataFrame, history: DataFrame | None = None) -> DataFrame:
     ``station_id``, ``ts`` and ``aqi``, and may still hold exact duplicates,
     since repeats do not change a maximum.
     """
-    columns = df.columns
-    history = df if history is None else history
-    keyed = F.col("station_id").isNotNull()
-    present = df.where(keyed & F.col("aqi").isNotNull())
-    missing = (df.where(keyed & F.col("aqi").isNull())
-                 .join(station_hour_carry(history), ["station_id", "ts"], "left")
-                 .withColumn("aqi", F.col("carry"))
-                 .select(*columns))
-    unkeyed = df.where(~keyed).withColumn("aqi", F.lit(None).cast("int")).select(*columns)
-    return present.unionByName(missing).unionByName(unkeyed)
+    carried = df.join(station_hour_carry(df if history is None else history), ["station_id", "ts"], "left")
+    value = F.when(F.col("station_id").isNotNull(), F.coalesce("aqi", "carry"))
+    return carried.withColumn("aqi", value).select(*df.columns)
 
 
 def with_province(df: DataFrame) -> DataFrame:
@@ -91,7 +84,7 @@ def clean_coerced(coerced: DataFrame, history: DataFrame | None = None) -> DataF
     ``history`` (default ``coerced``) supplies the readings that gaps are filled from.
     """
     history = mask_negative((coerced if history is None else history).select("station_id", "ts", "aqi"))
-    deduped = drop_exact_duplicates(coerced).withColumn("stored_aqi", F.col("aqi"))
+    deduped = drop_exact_duplicates(coerced.repartition("station_id", "ts")).withColumn("stored_aqi", F.col("aqi"))
     return with_province(forward_fill(mask_negative(deduped), history)).select(*CLEAN_COLUMNS, "stored_aqi")
 
 

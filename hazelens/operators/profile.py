@@ -73,50 +73,44 @@ _MOMENTS = {
 }
 
 
+QUARTILES = {"p25": 0.25, "p50": 0.5, "p75": 0.75}
+SKETCH_ACCURACY = 10_000
+# Columns with fewer values are sorted whole.
+SORTED_WHOLE = 100_000
+
+
 def describe_columns(deduped: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Count, mean, sample deviation, minimum, quartiles and maximum of each column.
 
-    Quartiles interpolate linearly between the order statistics at 0-based
-    position ``q * (count - 1)``.  They are found exactly from a histogram of
-    distinct values per column (a map-side combined aggregate), whose running
-    counts give each order statistic; no column's rows are gathered in one place.
+    Quartiles interpolate linearly between the order statistics at 0-based position ``q * (count - 1)``, and are
+    exact.  A quantile sketch first gives two values that are sure to enclose them.  A second pass counts the rows
+    below and sorts only the values between, a thousandth of the rows or so.  ``deduped`` is read twice.
     """
     columns = columns or DESCRIBED_COLUMNS
-    long = _long_values(deduped, columns).where(F.col("value").isNotNull())
-    moments = _per_column(deduped, columns, **_MOMENTS)
-    hist = long.groupBy("column_name", "value").agg(F.count(F.lit(1)).alias("n"))
-    by_value = Window.partitionBy("column_name").orderBy("value")
-    running = (hist.withColumn("upto", F.sum("n").over(by_value.rowsBetween(Window.unboundedPreceding, 0)))
-               .withColumn("before", F.col("upto") - F.col("n")))
-    # For each quartile the two order statistics around q * (count - 1).
-    counts = moments.select("column_name", "count")
-    targets = (counts.select("column_name", "count",
-                             F.explode(F.array(*[F.lit(q) for q in (0.25, 0.5, 0.75)])).alias("q"))
-               .withColumn("pos", F.col("q") * (F.col("count") - 1))
-               .withColumn("lo", F.floor("pos").cast("long"))
-               .withColumn("hi", F.ceil("pos").cast("long")))
-    at = running.alias("r")
-
-    def value_at(rank_col: str, name: str, rank_name: str) -> DataFrame:
-        cond = ((F.col("t.column_name") == F.col("r.column_name"))
-                & (F.col(f"t.{rank_col}") >= F.col("r.before")) & (F.col(f"t.{rank_col}") < F.col("r.upto")))
-        return (targets.alias("t").join(at, cond)
-                .select(F.col("t.column_name").alias("column_name"), F.col("t.q").alias("q"),
-                        F.col("t.pos").alias("pos"), F.col(f"t.{rank_col}").alias(rank_name),
-                        F.col("r.value").alias(name)))
-
-    lo = value_at("lo", "lo_value", "lo_rank")
-    hi = value_at("hi", "hi_value", "hi_rank").drop("hi_rank")
-    quant = (lo.join(hi, ["column_name", "q", "pos"])
-             .withColumn("v", F.col("lo_value") + (F.col("pos") - F.col("lo_rank"))
-                         * (F.col("hi_value") - F.col("lo_value")))
-             .groupBy("column_name")
-             .agg(F.max(F.when(F.col("q") == 0.25, F.col("v"))).alias("p25"),
-                  F.max(F.when(F.col("q") == 0.5, F.col("v"))).alias("p50"),
-                  F.max(F.when(F.col("q") == 0.75, F.col("v"))).alias("p75")))
-    return (moments.join(quant, "column_name", "left")
-            .select("column_name", F.col("count").cast("long").alias("count"), "mean", "std", "min",
-                    "p25", "p50", "p75", "max"))
+    # The sketch is off by one part in its accuracy at most; three keep well clear of that.
+    margin = 3 / SKETCH_ACCURACY
+    edges = [q + side * margin for q in QUARTILES.values() for side in (-1, 1)]
+    moments = _per_column(deduped, columns, **_MOMENTS, edges=lambda value, _: F.percentile_approx(value, edges, SKETCH_ACCURACY))
+    small = F.col("count") < SORTED_WHOLE
+    ranges = moments.select("column_name", F.explode(F.array(*[F.struct(
+        F.lit(name).alias("name"), (q * (F.col("count") - 1)).alias("position"),
+        F.when(small, F.col("min")).otherwise(F.get("edges", F.lit(2 * k))).alias("low"),
+        F.when(small, F.col("max")).otherwise(F.get("edges", F.lit(2 * k + 1))).alias("high"))
+        for k, (name, q) in enumerate(QUARTILES.items())])).alias("r")).select("column_name", "r.*")
+    values = _long_values(deduped, columns).where(F.col("value").isNotNull()).join(F.broadcast(ranges), "column_name")
+    # All values below a range count as one.
+    inside = F.when(F.col("value") >= F.col("low"), F.col("value"))
+    counted = (values.where("value <= high").groupBy("column_name", "name", "position", inside.alias("value"))
+               .agg(F.count(F.lit(1)).alias("n")))
+    upto = F.sum("n").over(Window.partitionBy("column_name", "name").orderBy(F.col("value").asc_nulls_first()))
+    at = lambda rank: F.max(F.when((rank >= F.col("upto") - F.col("n")) & (rank < F.col("upto")), F.col("value")))
+    position = F.col("position")
+    found = counted.withColumn("upto", upto).groupBy("column_name", "name", "position").agg(
+        at(F.floor(position)).alias("lower"), at(F.ceil(position)).alias("upper"))
+    value = F.col("lower") + (position - F.floor(position)) * (F.col("upper") - F.col("lower"))
+    quartiles = found.groupBy("column_name").agg(*[F.max(F.when(F.col("name") == n, value)).alias(n) for n in QUARTILES])
+    return moments.join(quartiles, "column_name", "left").select(
+        "column_name", F.col("count").cast("long").alias("count"), "mean", "std", "min", *QUARTILES, "max")
 
 
 def approx_describe_columns(deduped: DataFrame, columns: list[str] | None = None,

@@ -107,8 +107,15 @@ def _deduped(spark, tables_dir):
     return C.drop_exact_duplicates(coerce_readings(spark, tables_dir))
 
 
+def _stored(df: DataFrame, purpose: str) -> DataFrame:
+    """``df`` written once, for plans that read it several times."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return P.describe_columns(_deduped(spark, tables_dir))
+    return P.describe_columns(_stored(_deduped(spark, tables_dir).select(*P.DESCRIBED_COLUMNS), "described"))
 
 
 def approx_describe_columns(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -211,8 +218,16 @@ def forecast_next_day(spark: SparkSession, tables_dir: str, as_of: dt.datetime |
     return FC.forecast_next_day(_deduped(spark, tables_dir), as_of)
 
 
+def forecast_accuracy(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Error of the next-day forecast on every date of the lake, beside that of repeating yesterday."""
+    return FC.forecast_accuracy(_stored(FC.hourly_actuals(_deduped(spark, tables_dir)), "hourly-actuals"))
+
+
 def compare_neighbours(spark: SparkSession, tables_dir: str, radius_km: float = 50.0) -> DataFrame:
-    return N.compare_neighbours(_deduped(spark, tables_dir), station_directory(spark, tables_dir), radius_km)
+    """Stations beside those around them; the lake is cleaned once, for the stations' positions."""
+    directory = S.station_directory(clean_readings(spark, tables_dir))
+    stations = _stored(N.placed_stations(directory), "stations")
+    return N.compare_neighbours(_stored(N.daily_means(_deduped(spark, tables_dir), stations), "daily-means"), stations, radius_km)
 
 
 def split_station_dimension(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:

@@ -57,6 +57,14 @@ def test_reports_with_several_passes_clean_once(spark, data_root):
         assert "readings.parquet" not in _plan(df)
 
 
+def test_cleaning_reads_each_lake_twice_at_most(spark, data_root):
+    tables = os.path.join(data_root, "sf0.001")
+    for df in (lake.daily_trend(spark, tables), lake.latest_per_station(spark, tables)):
+        assert _lake_scans(df) <= 4 and _plan(df).count("readings.parquet") <= 4
+    for df in (lake.compare_neighbours(spark, tables), lake.describe_columns(spark, tables)):
+        assert "readings.parquet" not in _plan(df)
+
+
 def test_storing_never_replaces_a_table(spark, data_root, scratch):
     cleaned = C.clean_readings(_lake(spark, data_root))
     write_cleaned(cleaned, f"{scratch}/cleaned")

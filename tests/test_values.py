@@ -2,6 +2,8 @@
 
 import datetime as dt
 
+import numpy as np
+import pandas as pd
 import pytest
 
 from hazelens.operators import clean as C
@@ -137,3 +139,21 @@ def test_stale_stamps_and_station_counts(spark):
     parsed = SN.parse_payloads(payloads(spark, [body]))
     assert [(r.position, r.station_id, r.lag_hours) for r in SN.stale_station_stamps(parsed).collect()] == [(2, "c", 9.5)]
     assert [tuple(r) for r in SN.count_snapshot_stations(parsed).collect()] == [(1, 2, 3)]
+
+
+def test_quartiles_equal_those_of_sorted_columns(spark, monkeypatch):
+    """Also where only the values near a quartile are sorted."""
+    monkeypatch.setattr(P, "SORTED_WHOLE", 10)
+    rng = np.random.default_rng(7)
+    n = 60_000
+    columns = {"many": rng.normal(size=n), "few": rng.integers(0, 3, n).astype(float), "one": np.full(n, 4.0),
+               "skewed": rng.exponential(size=n).round(2)}
+    rows = pd.DataFrame(columns)
+    rows["short"] = [1.0, 2.0, 4.0, 9.0] + [None] * (n - 4)
+    rows["empty"] = [None] * n
+    df = spark.createDataFrame(rows.astype(object).where(rows.notna(), None), ", ".join(f"{c} double" for c in rows))
+    got = {r.column_name: r for r in P.describe_columns(df, list(rows)).collect()}
+    for name in [*columns, "short"]:
+        want = np.quantile(rows[name].dropna().astype(float), [0.25, 0.5, 0.75])
+        assert np.allclose([got[name].p25, got[name].p50, got[name].p75], want, rtol=0, atol=1e-12), name
+    assert got["empty"].p50 is None

@@ -9,12 +9,15 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from hazelens.functions.columns import ALL_PROVINCES, GOOD_THRESHOLD
+from hazelens.operators import advice as A
 from hazelens.operators import clean as C
 from hazelens.operators import dimension as D
 from hazelens.operators import episodes as E
+from hazelens.operators import estimates as ES
 from hazelens.operators import forecast as FC
 from hazelens.operators import neighbours as N
 from hazelens.operators import profile as P
+from hazelens.operators import regional as RG
 from hazelens.operators import reports as R
 from hazelens.operators import stations as S
 from hazelens.operators.filters import select_readings as _select_readings
@@ -230,6 +233,43 @@ def compare_neighbours(spark: SparkSession, tables_dir: str, radius_km: float =
     return N.compare_neighbours(_stored(N.daily_means(_deduped(spark, tables_dir), stations), "daily-means"), stations, radius_km)
 
 
+def _directory_and_places(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]:
+    """The station directory and the positions of fixed stations; the lake is cleaned once for both."""
+    directory = _stored(S.station_directory(clean_readings(spark, tables_dir)), "directory")
+    return directory, N.placed_stations(directory)
+
+
+def pollution_episodes(spark: SparkSession, tables_dir: str, threshold: int = E.UNHEALTHY, radius_km: float = 50.0) -> DataFrame:
+    """Regional episodes of polluted air, each with its span, reach and peak."""
+    directory, places = _directory_and_places(spark, tables_dir)
+    return RG.pollution_episodes(lake(spark, tables_dir), places, directory, threshold, radius_km)
+
+
+def air_quality_map(spark: SparkSession, tables_dir: str, step: float = 0.1, radius_km: float = 50.0) -> DataFrame:
+    """Daily estimates on a grid, for places without a station."""
+    places = _directory_and_places(spark, tables_dir)[1]
+    return RG.air_quality_map(_stored(N.daily_means(_deduped(spark, tables_dir), places), "daily-means"), places, step, radius_km)
+
+
+def estimate_missing_hours(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every station-hour with an estimate from the hours and stations around it."""
+    return ES.estimate_missing_hours(_stored(ES.with_clues(_stored(ES.hourly_values(lake(spark, tables_dir)), "hours")), "clues"))
+
+
+# --- advice for the public -------------------------------------------------------
+
+def alert_digest(spark: SparkSession, tables_dir: str, threshold: int = E.UNHEALTHY) -> DataFrame:
+    """Daily notice of every province's alerts."""
+    readings = lake(spark, tables_dir)
+    return A.alert_digest(E.pollution_alerts(readings, threshold), readings)
+
+
+def outdoor_outlook(spark: SparkSession, tables_dir: str, as_of: dt.datetime | None = None, hours: int = 3) -> DataFrame:
+    """Each province's next 24 hours, with the cleanest ``hours`` in a row marked."""
+    directory = S.station_directory(cleaned(spark, tables_dir))
+    return A.outdoor_outlook(forecast_next_day(spark, tables_dir, as_of), directory, hours)
+
+
 def split_station_dimension(spark: SparkSession, tables_dir: str, output: str | None = None) -> DataFrame:
     """Store the lake as ``stations`` and ``facts`` under ``output``; returns the station dimension."""
     output = output or fresh_folder(spark, "station-dimension")

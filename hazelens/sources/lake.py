@@ -23,6 +23,7 @@ from hazelens.schema import (
     TEXT_COLUMNS,
 )
 from hazelens.session import is_file, path_exists
+from hazelens.sources.merged import read_merged_lake
 
 # Folders of an ingest output: what batch ingest appends to, and what a stream writes.
 BATCH_FOLDER, STREAMED_FOLDER = "lake", "streamed"
@@ -42,7 +43,8 @@ def stream_files(spark: SparkSession, path: str, schema: T.StructType,
 
 def read_ingested(spark: SparkSession, output_dir: str) -> DataFrame:
     """All readings ingested into ``output_dir``, in batches or by a stream."""
-    parts = [read_readings(spark, f"{output_dir}/{folder}") for folder in (BATCH_FOLDER, STREAMED_FOLDER)
+    parts = [read(spark, f"{output_dir}/{folder}")
+             for folder, read in ((BATCH_FOLDER, read_merged_lake), (STREAMED_FOLDER, read_readings))
              if path_exists(spark, f"{output_dir}/{folder}")]
     return parts[0] if len(parts) == 1 else parts[0].unionByName(parts[1])
 

@@ -38,6 +38,8 @@ def with_clues(hours: DataFrame) -> DataFrame:
     mean of all other stations then.
     """
     in_order = Window.partitionBy(*STATION).orderBy("ts")
+    backwards = Window.partitionBy(*STATION).orderBy(F.desc("ts"))  # a frame that ends at the last row costs its square
+    earlier = (Window.unboundedPreceding, -1)
     around = in_order.rowsBetween(-12, 12)
     known = F.when(F.col("actual").isNotNull(), 1).otherwise(0)
     near = F.count("actual").over(around) - known
@@ -45,8 +47,8 @@ def with_clues(hours: DataFrame) -> DataFrame:
     totals = hours.groupBy("ts").agg(F.sum("actual").alias("sum"), F.count("actual").alias("n"))
     rest = F.col("n") - known
     return (hours.withColumns({
-        "carried": F.last("actual", True).over(in_order.rowsBetween(Window.unboundedPreceding, -1)),
-        "following": F.first("actual", True).over(in_order.rowsBetween(1, Window.unboundedFollowing)),
+        "carried": F.last("actual", True).over(in_order.rowsBetween(*earlier)),
+        "following": F.last("actual", True).over(backwards.rowsBetween(*earlier)),
         "day_around": F.when(near > 0, (F.sum("actual").over(around) - F.coalesce("actual", F.lit(0))) / near)})
         .withColumn("hour", F.hour("ts")).withColumn("same_hour", _mean_of_others([*STATION, "hour"])).withColumn("usual", _mean_of_others(STATION))
         .join(totals, "ts").withColumn("others", F.when(rest > 0, (F.col("sum") - F.coalesce("actual", F.lit(0))) / rest))

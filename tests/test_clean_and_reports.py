@@ -4,6 +4,7 @@ import datetime as dt
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from hazelens.operators import clean as C
 from hazelens.operators import recommend as REC
@@ -40,6 +41,23 @@ def test_fill_uses_previous_reading_only(cleaned):
     assert cleaned.count() == 8
 
 
+def test_a_day_of_a_station_travels_as_one_row(spark):
+    rows = [("a", "Alpha", "x, North", f"2025-05-0{day} {hour:02d}:00", hour - 1) for day in (1, 2) for hour in range(24)]
+    days = C.clean_station_days(C.coerce_readings(readings_df(spark, rows + rows)))
+    assert sorted((r.day, r.name_en, r.province, len(r.readings)) for r in days.collect()) == [
+        (1, "Alpha", "North", 24), (2, "Alpha", "North", 24)]
+    got = {(r.day, r.hour): (r.aqi, r.stored_aqi) for r in C.single_readings(days).collect()}
+    assert got[1, 0] == (None, -1) and got[2, 0] == (22, -1) and got[2, 5] == (4, 4)
+
+
+def test_rows_that_differ_in_which_text_is_missing_are_both_kept(spark):
+    lake = readings_df(spark, [("a", "Alpha", "x, North", "2025-05-01 02:00", 5)])
+    one, other = lake.withColumn("name_th", F.lit(None).cast("string")), lake.withColumn("name_th", F.col("name_en")).withColumn(
+        "name_en", F.lit(None).cast("string"))
+    days = C.clean_station_days(C.coerce_readings(one.unionByName(other).unionByName(one)))
+    assert C.single_readings(days).count() == 2
+
+
 def test_scorecard(cleaned):
     r = R.scorecard(cleaned, AS_OF).first()
     assert (r.good_stations, r.good_provinces) == (2, 1)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,7 +32,9 @@ def release_shuffles(spark: SparkSession) -> None:
     """Have the shuffle files of finished jobs deleted now.
 
     Spark deletes them once the driver's JVM has collected their owners, which may be long after a large step.
+    Owners that Python still refers to from unreachable cycles are let go of first.
     """
+    gc.collect()
     spark.sparkContext._jvm.System.gc()
 
 

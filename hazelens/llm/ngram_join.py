@@ -298,6 +298,7 @@ def group_nodes(nodes: DataFrame) -> DataFrame:
     prefixes = materialize(nodes.select("node", "size", "shared").mapInArrow(
         _prefixes, "gram long, node long, size long, position long, unique double"), "prefixes")
     stars = name_stars(link_stars(prefixes, nodes))
+    release_shuffles(nodes.sparkSession)
     stars = stars.unionByName(stars.select(F.col("star").alias("node"), "star").distinct())
     links = pair_rest(prefixes, nodes, stars)
     if links is None:
@@ -316,6 +317,7 @@ def near_duplicate_groups(docs: DataFrame) -> DataFrame:
     distinct = index.where("shared IS NOT NULL").select("digest", F.col("n_shingles").alias("size"), "shared").dropDuplicates(["digest"])
     nodes = materialize(distinct.withColumn("node", F.monotonically_increasing_id()).mapInArrow(
         _with_bins, "digest binary, size long, shared binary, node long, bins array<int>"), "ngram-nodes")
+    release_shuffles(docs.sparkSession)
     groups = group_nodes(nodes).join(nodes.select("digest", "node"), "node").select("digest", "component")
     salted = add_salt(index.where("n_shingles > 0"), "doc_id")
     copies = materialize(totals_per_key(salted, ["digest"], first=F.min("doc_id")).withColumnRenamed("_salts", "copies")

@@ -67,6 +67,16 @@ def test_episodes_equal_brute_force(spark):
                   for r in got) == expected
 
 
+def test_dense_networks_need_no_more_links(spark):
+    rng = random.Random(6)
+    spots = [(f"{town}{k:03d}", 13 + .3 * town + rng.random() / 50, 100 + rng.random() / 50) for town in range(2) for k in range(150)]
+    cells = RG.close_cells(spark.createDataFrame(spots, PLACES), 50.0)
+    runs = cells.selectExpr("station_id", "cell", "20L AS first", "26L AS last", "20L AS spell")
+    links = RG.spell_links(runs, cells, 50.0).collect()
+    n = cells.select("cell").distinct().count()
+    assert 2 <= n <= 8 and 1 <= len(links) <= n * n
+
+
 def test_map_equals_brute_force_also_at_the_date_line_and_the_pole(spark):
     spots = {"a": (13.02, 100.5), "b": (13.3, 100.71), "c": (0.4, 179.9), "d": (-0.2, -179.8), "e": (89.8, 12.0)}
     day = dt.date(2025, 4, 1)

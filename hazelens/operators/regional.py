@@ -173,7 +173,7 @@ def _multiples(low: Column, high: Column) -> Column:
 
 
 def grid_around(stations: DataFrame, step: float, radius_km: float) -> DataFrame:
-    """(station_id, lat, lon, km) of the grid points within ``radius_km`` of each station.
+    """The rows of ``stations`` with ``lat``, ``lon`` and ``km`` of each grid point within ``radius_km``.
 
     Points are whole multiples of ``step`` degrees.  Those of a box around the station are measured.
     """
@@ -188,12 +188,12 @@ def grid_around(stations: DataFrame, step: float, radius_km: float) -> DataFrame
         _multiples(F.greatest(F.lit(-180.0), F.col("s_lon") - width + turn) / step,
                    F.least(F.lit(180.0 - 1e-9), F.col("s_lon") + width + turn) / step) for turn in (-360, 0, 360)])))
     place = lambda k: F.round(F.col(k) * F.lit(step), 3)
-    points = (stations.select("station_id", F.col("lat").alias("s_lat"), F.col("lon").alias("s_lon"))
+    points = (stations.withColumnsRenamed({"lat": "s_lat", "lon": "s_lon"})
               .withColumn("row", F.explode(rows)).withColumn("column", F.explode(columns))
               .withColumns({"lat": place("row"), "lon": place("column")})
               .withColumn("km", distance_km("s_lat", "s_lon", "lat", "lon")))
-    return points.where(F.col("km") <= radius_km).select(
-        "station_id", F.col("lat").cast("decimal(6,3)").alias("lat"), F.col("lon").cast("decimal(6,3)").alias("lon"), "km")
+    return points.where(F.col("km") <= radius_km).withColumns(
+        {c: F.col(c).cast("decimal(6,3)") for c in ("lat", "lon")}).drop("s_lat", "s_lon", "row", "column")
 
 
 def air_quality_map(means: DataFrame, stations: DataFrame, step: float = 0.1, radius_km: float = 50.0) -> DataFrame:
@@ -202,7 +202,12 @@ def air_quality_map(means: DataFrame, stations: DataFrame, step: float = 0.1, ra
     Below one kilometre the distance counts as one.  ``means`` are those of ``neighbours.daily_means``.
     """
     weight = 1 / F.pow(F.greatest("km", F.lit(1.0)), 2)
-    weighed = grid_around(stations, step, radius_km).withColumn("weight", weight).join(means, "station_id")
+    # A task gets the stations of an area for a month, so it adds up most of what meets at a grid point by itself.
+    parts = int(means.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    months = means.groupBy("station_id", F.trunc("date", "month").alias("month")).agg(
+        F.collect_list(F.struct("date", "station_avg")).alias("days"))
+    gathered = stations.join(months, "station_id").repartition(parts, F.floor("lat"), F.floor("lon"), "month")
+    weighed = grid_around(gathered, step, radius_km).select("lat", "lon", weight.alias("weight"), F.inline("days"))
     sums = weighed.groupBy("lat", "lon", "date").agg(
         (F.sum(F.col("weight") * F.col("station_avg")) / F.sum("weight")).alias("estimate"), F.count(F.lit(1)).alias("stations"),
         F.min("station_avg").alias("low"), F.max("station_avg").alias("high"))

@@ -166,7 +166,10 @@ def index_documents(docs: DataFrame) -> DataFrame:
                     yield pa.RecordBatch.from_pylist(some, MESSAGES)
                 number += 1
 
-    answers = texts.mapInArrow(send, MESSAGE_SQL).groupBy("address").applyInArrow(_count_bucket, MESSAGE_SQL)
+    answers = materialize(texts.mapInArrow(send, MESSAGE_SQL).groupBy("address").applyInArrow(_count_bucket, MESSAGE_SQL),
+                          "ngram-counts")
+    # All n-grams have been sent by now; they need not stay on disk beside the answers and the index.
+    release_shuffles(docs.sparkSession)
     return materialize(answers.groupBy("slice").applyInArrow(_finish_slice, INDEX_SQL), "ngram-index")
 
 

@@ -2,11 +2,12 @@
 
 Documents are indexed in shards of a few thousand, and a shard's documents form blocks.  With each
 term's postings go their block maxima: the highest contribution in each block that has the term.  A query's
-maxima in a block add up to the most that any of its documents can score.  Blocks are visited from the
-highest sum down, and a query skips every block whose sum is below its k-th best score so far, without reading
-a posting there.  In the blocks left, words that many documents have are scored for all queries at once by a
-matrix product, the others from their postings.  Document frequencies and the mean length are those of
-the whole corpus, so scores of different shards compare, and their best k merge to the exact result.
+maxima in a block add up to the most that any of its documents can score.  A query skips every block whose sum
+is below its k-th best score so far, without reading a posting there.  In the blocks left, words
+that many documents have are scored for all queries at once by a matrix product in single precision, the others
+from their postings.  Documents that may be among the best by that score are then scored in full precision.
+Document frequencies and the mean length are those of the whole corpus, so scores of different shards compare,
+and their best k merge to the exact result.
 
 Queries are searched in blocks too: a task takes a few query blocks through a group of shards, all read from
 files in the shared folder, so neither the index nor the queries must fit in one place.  The best scores so far
@@ -39,10 +40,15 @@ SHARD_DOCS, SHARD_WORDS = 8192, 4_000_000
 BLOCK_DOCS = 128
 # So many of a shard's most frequent words are scored by matrix product.
 DENSE_TERMS = 1024
-QUERY_BLOCK, BLOCKS_PER_TASK, SHARDS_PER_TASK = 256, 4, 12
+QUERY_BLOCK, BLOCKS_PER_TASK, MOST_BLOCKS, SHARDS_PER_TASK = 256, 4, 16, 12
 MOST_TASKS = 50_000
 # Sums in another order differ by less.
 SLACK = 1e-9
+# Relative error, at most, of a score whose frequent words are added up in single precision.
+ROUNDING = 1e-3
+# From so many documents on, one product of all is faster than scoring them one by one.
+MANY = 20_000
+MOSTLY = 0.9
 
 
 def _save(stores: Stores, uri: str, **arrays: np.ndarray) -> None:
@@ -150,7 +156,10 @@ def _ranges(begin: np.ndarray, end: np.ndarray) -> tuple[np.ndarray, np.ndarray]
 
 
 class Shard:
-    """One shard, ready to be searched; ``read`` and ``skipped`` count the postings of rarer words."""
+    """One shard, ready to be searched.
+
+    ``read`` and ``skipped`` count the postings of rarer words, ``scored`` the documents scored in full precision.
+    """
 
     def __init__(self, parts: dict[str, np.ndarray], mean_length: float):
         self.ids, self.terms, self.begins, self.docs = parts["ids"], parts["terms"], parts["begins"], parts["docs"]
@@ -165,6 +174,7 @@ class Shard:
         for k, t in enumerate(self.dense.tolist()):
             at = slice(self.begins[t], self.begins[t + 1])
             self.matrix[self.docs[at], k] = self.gain[at]
+        self.rounded = self.matrix.astype(np.float32)
         self.highest = self.matrix.reshape(self.blocks, BLOCK_DOCS, -1).max(axis=1)
         # The block maxima of every posting list: a list is cut where its documents enter the next block.
         block = self.docs // BLOCK_DOCS
@@ -175,52 +185,83 @@ class Shard:
         self.cut_block = block[self.cut[:-1]]
         self.cut_gain = np.maximum.reduceat(self.gain, self.cut[:-1]) if len(block) else self.gain
         self.term_cuts = np.searchsorted(self.cut, self.begins)
-        self.read = self.skipped = 0
+        self.read = self.skipped = self.scored = 0
 
-    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, best: np.ndarray) -> list[tuple]:
+    def search(self, query: np.ndarray, term: np.ndarray, weight: np.ndarray, best: np.ndarray) -> tuple:
         """Documents that may be among the best: (query, id, score).
 
         ``query`` numbers the queries from 0; ``best`` holds each one's k best scores so far, and is updated.
         """
-        n = len(best)
+        n, k = best.shape
         place = np.minimum(np.searchsorted(self.terms, term), len(self.terms) - 1)
         known = self.terms[place] == term
         query, place, weight = query[known], place[known], weight[known]
         column = self.column[place]
-        common = np.zeros((len(self.dense), n))
-        common[column[column >= 0], query[column >= 0]] = weight[column >= 0]
+        common = np.zeros((n, len(self.dense)))
+        common[query[column >= 0], column[column >= 0]] = weight[column >= 0]
         rare = column < 0
         query, place, weight = query[rare], place[rare], weight[rare]
         entry, cut = _ranges(self.term_cuts[place], self.term_cuts[place + 1])
-        most = np.bincount(query[entry] * self.blocks + self.cut_block[cut], weight[entry] * self.cut_gain[cut], n * self.blocks)
-        bound = (self.highest @ common).T + most.reshape(n, self.blocks) + SLACK
-        by_block = np.argsort(self.cut_block[cut], kind="stable")
-        entry, cut = entry[by_block], cut[by_block]
-        block_begin = np.searchsorted(self.cut_block[cut], np.arange(self.blocks + 1))
-        least, hits = best.min(axis=1), []
-        for b in np.argsort(-bound.sum(axis=0)).tolist():
-            goes = bound[:, b] > np.maximum(least, 2 * SLACK)
-            open_ = np.flatnonzero(goes)
-            here = slice(block_begin[b], block_begin[b + 1])
-            asked = goes[query[entry[here]]]
-            e, c = entry[here][asked], cut[here][asked]
-            size = int((self.cut[c + 1] - self.cut[c]).sum())
-            self.read += size
-            self.skipped += int((self.cut[cut[here] + 1] - self.cut[cut[here]]).sum()) - size
-            if not len(open_):
-                continue
-            owner, posting = _ranges(self.cut[c], self.cut[c + 1])
-            row = np.searchsorted(open_, query[e])[owner]
-            score = np.bincount(row * BLOCK_DOCS + self.docs[posting] % BLOCK_DOCS, weight[e][owner] * self.gain[posting],
-                                len(open_) * BLOCK_DOCS).reshape(len(open_), BLOCK_DOCS)
-            rows = slice(b * BLOCK_DOCS, (b + 1) * BLOCK_DOCS)
-            score = score + (self.matrix[rows] @ common[:, open_]).T
-            best[open_] = np.partition(np.concatenate([best[open_], score], axis=1), -best.shape[1], axis=1)[
-                :, -best.shape[1]:]
-            least[open_] = best[open_].min(axis=1)
-            q, d = np.nonzero((score >= least[open_, None] - SLACK) & (score > 0))
-            hits.append((open_[q], self.ids[d + rows.start], score[q, d]))
-        return hits
+        pair = query[entry] * self.blocks + self.cut_block[cut]
+        most = np.bincount(pair, weight[entry] * self.cut_gain[cut], n * self.blocks).reshape(n, self.blocks)
+        bound = common @ self.highest.T + most + SLACK
+        owner, posting = _ranges(self.begins[place], self.begins[place + 1])
+        size = self.cut[cut + 1] - self.cut[cut]
+        left, found = np.ones(bound.shape, bool), []
+        while True:
+            least = best.min(axis=1)
+            open_ = left & (bound > np.maximum(least, 2 * SLACK)[:, None])
+            if not found and not least.all():
+                # Queries without k scores yet begin with their most promising blocks.
+                first = np.zeros_like(open_)
+                np.put_along_axis(first, np.argsort(-bound, axis=1, kind="stable")[:, :max(1, self.blocks // 8)], True, axis=1)
+                open_ &= first
+            asked = open_.ravel()[pair]
+            read = int(size[asked].sum())
+            # Leaving out a few postings takes longer than reading them.
+            if read > MOSTLY * len(posting) and left.all():
+                open_, read, of, at = left.copy(), len(posting), owner, posting
+            else:
+                goes = np.repeat(asked, size)
+                of, at = owner[goes], posting[goes]
+            self.read += read
+            self.skipped -= read
+            width = self.blocks * BLOCK_DOCS
+            score = np.bincount((query * width)[of] + self.docs[at], weight[of] * self.gain[at], n * width)
+            found.append(self._improve(score.reshape(n, width).astype(float, copy=False), common, open_, best))
+            left &= ~open_
+            if len(found) == 2 or least.all():
+                break
+        self.skipped += len(posting)
+        return tuple(np.concatenate(x) for x in zip(*found))
+
+    def _improve(self, score: np.ndarray, common: np.ndarray, open_: np.ndarray, best: np.ndarray) -> tuple:
+        """Add the frequent words to the scores of the open blocks, and the best documents to ``best``."""
+        n, k = best.shape
+        rough = common.astype(np.float32) @ self.rounded.T
+        rough += score
+        rough.reshape(n, self.blocks, BLOCK_DOCS)[~open_] = 0
+        least = best.min(axis=1)
+        new = np.flatnonzero(least <= 0)
+        if len(new) and k <= rough.shape[1]:
+            least[new] = np.partition(rough[new], -k, axis=1)[:, -k]
+        q, d = np.nonzero(rough > (least * (1 - ROUNDING))[:, None])
+        self.scored += len(q)
+        if len(q) > MANY:
+            exact = (score + common @ self.matrix.T)[q, d]
+        else:
+            exact = score[q, d]
+            for a in range(0, len(q), 4096):
+                part = slice(a, a + 4096)
+                exact[part] += np.einsum("ij,ij->i", self.matrix[d[part]], common[q[part]])
+        order = np.lexsort((-exact, q))
+        nth = np.arange(len(q)) - np.searchsorted(q, q)
+        top = nth < k
+        highest = np.zeros((n, k))
+        highest[q[top], nth[top]] = exact[order[top]]
+        best[:] = np.partition(np.concatenate([best, highest], axis=1), -k, axis=1)[:, -k:]
+        good = exact >= best.min(axis=1)[q] - SLACK
+        return q[good], self.ids[d[good]], exact[good]
 
 
 def _best_hits(asked: np.ndarray, hits: list[tuple], best: np.ndarray) -> pa.RecordBatch:
@@ -242,7 +283,9 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
     n_docs, n_words, n_shards = shards.agg(F.sum("docs"), F.sum("words"), F.count(F.lit(1))).first()
     mean_length = max(1.0, (n_words or 0) / (n_docs or 1))
     blocks = write_queries(queries, shards, n_docs or 0, folder)
-    runs = -(-blocks // BLOCKS_PER_TASK)
+    # A task prepares each of its shards once for all its query blocks, so it takes more of them when there are many.
+    per_run = max(BLOCKS_PER_TASK, min(MOST_BLOCKS, blocks // 8))
+    runs = -(-blocks // per_run)
 
     stores = session_stores(docs.sparkSession)
     # Longer groups of shards for a large corpus, so that the number of tasks stays bounded.
@@ -252,7 +295,7 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
         for batch in batches:
             for paths, run in zip(batch.column(0).to_pylist(), batch.column(1).to_pylist()):
                 asked = []
-                for block in range(run * BLOCKS_PER_TASK, min(blocks, (run + 1) * BLOCKS_PER_TASK)):
+                for block in range(run * per_run, min(blocks, (run + 1) * per_run)):
                     uri = f"{folder}/queries-{block:06d}.npz"
                     store, place = stores.locate(uri)
                     if store.get_file_info(place).is_file:  # a block may have got no query
@@ -262,7 +305,7 @@ def top_matches(docs: DataFrame, queries: DataFrame, k: int = 10) -> DataFrame:
                 for path in paths:
                     shard = Shard(_load(stores, path), mean_length)
                     for _, number, term, weight, best, hits in asked:
-                        hits += shard.search(number, term, weight, best)
+                        hits.append(shard.search(number, term, weight, best))
                 for ids, _, _, _, best, hits in asked:
                     if hits:
                         yield _best_hits(ids, hits, best)

@@ -213,3 +213,18 @@ def test_search_skips_postings_of_blocks_that_cannot_win(monkeypatch):
             plain[q, pairs[at, 1]] += shard.gain[at]
     assert shard.skipped > 100 and shard.read > 0 and hits
     assert np.allclose(np.sort(best), np.sort(plain)[:, -3:], rtol=0, atol=1e-9)
+
+
+@pytest.mark.parametrize("many", [0, 20_000])
+def test_search_scores_few_documents_in_full_precision(monkeypatch, many):
+    monkeypatch.setattr(search, "MANY", many)
+    counts = np.random.default_rng(3).integers(0, 5, (300, 2000))
+    term, doc = np.nonzero(counts)
+    parts = {"ids": np.arange(2000), "length": counts.sum(axis=0), "terms": np.arange(300, dtype=np.uint64),
+             "begins": np.searchsorted(term, np.arange(301)), "docs": doc.astype(np.int32), "counts": counts[term, doc]}
+    shard, best = search.Shard(parts, 600.0), np.zeros((1, 5))
+    _, found, score = shard.search(np.zeros(300, int), parts["terms"], np.linspace(1, 2, 300), best)
+    plain = np.bincount(doc, np.linspace(1, 2, 300)[term] * shard.gain)
+    assert np.allclose(np.sort(best[0]), np.sort(plain)[-5:], rtol=0, atol=1e-9)
+    assert np.allclose(score, plain[found], rtol=0, atol=1e-9) and set(np.argsort(-plain)[:5]) <= set(found)
+    assert shard.scored < 200

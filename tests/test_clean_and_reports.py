@@ -58,6 +58,26 @@ def test_rows_that_differ_in_which_text_is_missing_are_both_kept(spark):
     assert C.single_readings(days).count() == 2
 
 
+def test_directory_from_places_equals_that_from_all_rows(spark):
+    lake = C.coerce_readings(readings_df(spark, [
+        ("a", "Old", "x, North", "2025-05-01 01:00", 5), ("a", "New", "x, South", "2025-05-02 03:00", -1),
+        ("a", "Other", "x, North", "2025-05-02 03:00", 7), ("a", "Other", "x, North", "2025-05-02 03:00", 7),
+        ("b", None, None, "2025-05-01 02:00", -1), (None, "None", "x, North", "2025-05-01 02:00", 4)]))
+    latest = C.latest_per_place(lake)
+    assert latest.count() == 5
+    got = sorted(map(str, S.merge_places(latest).collect()))
+    assert len(got) == 2 and got == sorted(map(str, S.station_directory(C.clean_readings(lake)).collect()))
+
+
+def test_packed_days_hold_an_array_for_each_column(spark):
+    rows = [("a", "Alpha", "x, North", "2025-05-01 01:00", 5), ("a", "Alpha", "x, North", "2025-05-01 02:00", -1)]
+    days = C.clean_station_days(C.coerce_readings(readings_df(spark, rows)))
+    packed = C.pack_days(days)
+    readings = packed.first().readings
+    assert sorted(zip(readings.hour, readings.aqi, readings.stored_aqi)) == [(1, 5, 5), (2, 5, -1)]
+    assert C.unpack_days(packed).collect() == days.collect()
+
+
 def test_scorecard(cleaned):
     r = R.scorecard(cleaned, AS_OF).first()
     assert (r.good_stations, r.good_provinces) == (2, 1)

@@ -140,3 +140,19 @@ def test_latest_per_station_matches_reference_sql_on_odd_tables(spark, data_root
     df = S.latest_per_station(C.clean_readings(lake))
     rows, cols = duck(odd, S.LATEST_PER_STATION_SQL)
     assert as_multiset(df.collect(), df.columns) == as_multiset(rows, df.columns, cols)
+
+
+def test_cleaning_sorts_small_shares_whatever_the_session_has(spark):
+    """A session's few shuffle partitions do not decide how many readings one task sorts."""
+    rows = [(f"s{k}", f"S{k}", "x", "2025-04-01 00:00:00", k) for k in range(300)]
+    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    before = {key: spark.conf.get(key) for key in small}
+    try:
+        for key, value in small.items():
+            spark.conf.set(key, value)
+        cleaned = C.fill_by_day(C.distinct_measures(C.coerce_readings(readings_df(spark, rows))))
+        tasks = cleaned.withColumn("task", F.spark_partition_id()).select("task", "aqi").distinct().select("task").distinct().count()
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
+    assert tasks > 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))

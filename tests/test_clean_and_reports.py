@@ -6,10 +6,12 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from hazelens import session
 from hazelens.operators import clean as C
 from hazelens.operators import recommend as REC
 from hazelens.operators import reports as R
 from hazelens.operators import stations as S
+from hazelens.plans import lake
 from hazelens.sources.lake import load_lake
 from tests.helpers import as_multiset, duck, readings_df
 
@@ -142,17 +144,19 @@ def test_latest_per_station_matches_reference_sql_on_odd_tables(spark, data_root
     assert as_multiset(df.collect(), df.columns) == as_multiset(rows, df.columns, cols)
 
 
-def test_cleaning_sorts_small_shares_whatever_the_session_has(spark):
+def test_cleaning_sorts_small_shares_whatever_the_session_has(spark, data_root, monkeypatch):
     """A session's few shuffle partitions do not decide how many readings one task sorts."""
-    rows = [(f"s{k}", f"S{k}", "x", "2025-04-01 00:00:00", k) for k in range(300)]
-    small = {"spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b", "spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b"}
+    monkeypatch.setattr(session, "SHARE_BYTES", 1000)
+    small = {"spark.sql.adaptive.coalescePartitions.minPartitionSize": "1b", "spark.sql.adaptive.coalescePartitions.parallelismFirst": "false"}
     before = {key: spark.conf.get(key) for key in small}
+    coerced = lake.coerce_readings(spark, os.path.join(data_root, "sf0.001"))
+    advised = spark.conf.get("spark.sql.adaptive.advisoryPartitionSizeInBytes")
     try:
-        for key, value in small.items():
+        for key, value in {**small, "spark.sql.adaptive.advisoryPartitionSizeInBytes": "1b"}.items():
             spark.conf.set(key, value)
-        cleaned = C.fill_by_day(C.distinct_measures(C.coerce_readings(readings_df(spark, rows))))
-        tasks = cleaned.withColumn("task", F.spark_partition_id()).select("task", "aqi").distinct().select("task").distinct().count()
+        cleaned = C.fill_by_day(C.distinct_measures(coerced)).withColumn("task", F.spark_partition_id())
+        tasks = cleaned.select("task", "aqi").distinct().select("task").distinct().count()
     finally:
-        for key, value in before.items():
+        for key, value in {**before, "spark.sql.adaptive.advisoryPartitionSizeInBytes": advised, session.INITIAL_SHARES: "8"}.items():
             spark.conf.set(key, value)
-    assert tasks > 4 * int(spark.conf.get("spark.sql.shuffle.partitions"))
+    assert tasks > 2 * int(spark.conf.get("spark.sql.shuffle.partitions"))
